@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is sent whole to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count reads at most ``max_rows + 1`` rows; beyond the bound the join
+    falls back to whatever the planner picks (a shuffle join, or adaptive
+    execution's own broadcast when runtime statistics allow one).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
