@@ -9,7 +9,8 @@ from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time
 from tickbars.operators.ticks import first_arrivals, tick_violations, with_mid_spread
 from tickbars.schemas import IDENTITY
 
-ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def _valid_from(v: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def ingest_run_counts(quotes: DataFrame) -> DataFrame:
     inserted = (first_arrivals(_valid_from(v)).groupBy("run_id")
                 .agg(F.count(F.lit(1)).alias("inserted")))
     return (received.join(inserted, "run_id", "left")
-            .withColumn("inserted", F.coalesce("inserted", ZERO))
+            .withColumn("inserted", F.coalesce("inserted", _zero()))
             .withColumn("duplicate", F.col("received") - F.col("invalid") - F.col("inserted"))
             .withColumn("rejected", F.col("duplicate") + F.col("invalid"))
             .select("run_id", "received", "inserted", "duplicate", "invalid", "rejected"))
@@ -77,9 +78,9 @@ def load_bar_effects(quotes: DataFrame) -> DataFrame:
         F.count_if(~F.col("_insert")).alias("bars_updated"))
     return (order.join(per_run, "run_id", "left")
             .select("run_id", "first_seq",
-                    F.coalesce("ticks_inserted", ZERO).alias("ticks_inserted"),
-                    F.coalesce("bars_inserted", ZERO).alias("bars_inserted"),
-                    F.coalesce("bars_updated", ZERO).alias("bars_updated")))
+                    F.coalesce("ticks_inserted", _zero()).alias("ticks_inserted"),
+                    F.coalesce("bars_inserted", _zero()).alias("bars_inserted"),
+                    F.coalesce("bars_updated", _zero()).alias("bars_updated")))
 
 
 def stored_with_prices(quotes: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from tickbars.operators.gaps import (
 from tickbars.operators.joins import broadcast_if_bounded
 from tickbars.operators.ticks import is_bad_quote, tick_violations
 
-ZERO_SECONDS = F.lit(0).cast("decimal(18,6)")
 
 
 def tick_stats(rows: DataFrame) -> DataFrame:

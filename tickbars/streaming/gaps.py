@@ -1,0 +1,126 @@
+"""Gaps kept up to date from a quote stream, late quotes included.
+
+Per symbol the state holds the first and last time seen and the current gaps
+(pairs of times further apart than the threshold with nothing between). That
+is all a new quote can change: a time outside ``[first, last]`` extends the
+ends; a time inside a gap splits it; a time anywhere else lies between two
+quotes at most the threshold apart and creates no gap. Each batch emits the
+gaps it opened or changed and the ones it closed, keyed by the closing time.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tickbars.functions.timebins import MICROS_PER_SECOND, elapsed_seconds
+
+# The state function runs in Python workers; shipping this module's code with
+# it means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GAP_CHANGES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("previous_us", T.LongType()),
+    T.StructField("current_us", T.LongType()),
+    T.StructField("is_gap", T.BooleanType()),
+])
+GAP_STATE = T.StructType([
+    T.StructField("first_us", T.LongType()),
+    T.StructField("last_us", T.LongType()),
+    T.StructField("gap_prev", T.ArrayType(T.LongType())),
+    T.StructField("gap_cur", T.ArrayType(T.LongType())),
+])
+
+
+def _chain_gaps(points: np.ndarray, threshold_us: int) -> dict[int, int]:
+    """Gaps between consecutive sorted points, keyed by their closing point."""
+    if len(points) < 2:
+        return {}
+    d = np.diff(points)
+    idx = np.nonzero(d > threshold_us)[0]
+    return {int(points[i + 1]): int(points[i]) for i in idx}
+
+
+def merge_times(state: tuple | None, times: np.ndarray, threshold_us: int):
+    """Fold sorted distinct ``times`` into a symbol's state.
+
+    Returns ``(new_state, opened, closed)``: ``opened`` maps closing time to
+    opening time for gaps that are new or changed, ``closed`` lists closing
+    times of gaps that no longer exist.
+    """
+    if state is None:
+        gaps = _chain_gaps(times, threshold_us)
+        return (int(times[0]), int(times[-1]), gaps), dict(gaps), []
+    first, last, old = state
+    gaps = dict(old)
+    before = times[times < first]
+    if len(before):
+        gaps.update(_chain_gaps(np.append(before, first), threshold_us))
+    after = times[times > last]
+    if len(after):
+        gaps.update(_chain_gaps(np.insert(after, 0, last), threshold_us))
+    inside = times[(times > first) & (times < last)]
+    if len(inside) and old:
+        for cur, prev in old.items():
+            lo = np.searchsorted(inside, prev, side="right")
+            hi = np.searchsorted(inside, cur, side="left")
+            if hi > lo:
+                del gaps[cur]
+                gaps.update(_chain_gaps(np.concatenate(([prev], inside[lo:hi], [cur])),
+                                        threshold_us))
+    opened = {c: p for c, p in gaps.items() if old.get(c) != p}
+    closed = [c for c in old if c not in gaps]
+    new_first = min(first, int(times[0]))
+    new_last = max(last, int(times[-1]))
+    return (new_first, new_last, gaps), opened, closed
+
+
+def _gap_updater(threshold_us: int):
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        symbol = key[0]
+        times = np.unique(np.concatenate([b["ts_us"].to_numpy(dtype=np.int64) for b in batches]))
+        if state.exists:
+            first, last, prev, cur = state.get
+            current = (first, last, dict(zip(cur, prev)))
+        else:
+            current = None
+        (first, last, gaps), opened, closed = merge_times(current, times, threshold_us)
+        state.update((first, last, list(gaps.values()), list(gaps.keys())))
+        rows = [(symbol, p, c, True) for c, p in opened.items()]
+        rows += [(symbol, None, c, False) for c in closed]
+        if rows:
+            yield pd.DataFrame(rows, columns=["symbol", "previous_us", "current_us", "is_gap"])
+    return update
+
+
+def gap_changes(quotes: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
+    """Stream of gap changes per symbol from a stream of quote rows.
+
+    Only rows with a symbol and a time matter; each symbol's batch rows are
+    reduced to distinct times before they reach its state.
+    """
+    threshold_us = int(round(threshold_seconds * MICROS_PER_SECOND))
+    rows = (quotes.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+            .select("symbol", F.unix_micros("ts").alias("ts_us")))
+    return rows.groupBy("symbol").applyInPandasWithState(
+        _gap_updater(threshold_us), GAP_CHANGES, GAP_STATE, "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def current_gaps(changes: DataFrame) -> DataFrame:
+    """The gaps standing after all recorded changes (``epoch`` orders the batches)."""
+    latest = (changes.groupBy("symbol", "current_us")
+              .agg(F.max_by(F.struct("previous_us", "is_gap"), "epoch").alias("_l")))
+    return (latest.where(F.col("_l.is_gap"))
+            .select("symbol", F.timestamp_micros(F.col("_l.previous_us")).alias("previous_ts"),
+                    F.timestamp_micros("current_us").alias("current_ts"))
+            .withColumn("gap_seconds", elapsed_seconds("current_ts", "previous_ts")))

@@ -1,0 +1,76 @@
+"""Per-symbol quality figures kept up to date from a quote stream.
+
+Three stateful streams share one source: mergeable statistics per symbol,
+a count per quote identity (a group becomes a duplicate at its second row),
+and the per-symbol gap state of ``tickbars.streaming.gaps``. Each writes its
+changes with the batch number to the store; the summary reads the latest
+state of each.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickbars.functions.prices import exact_mean_double
+from tickbars.operators.ticks import conformed_rows, is_bad_quote
+from tickbars.streaming.gaps import current_gaps, gap_changes
+
+
+def _changes_sink(df: DataFrame, path: str, checkpoint: str):
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(path)
+
+    return (df.writeStream.outputMode("update").foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def start_quality_streams(quotes: DataFrame, folder: str) -> list:
+    """Start the three streams below ``folder``; returns the queries."""
+    rows = conformed_rows(quotes)
+    spread = F.col("ask") - F.col("bid")
+    stats = rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("tick_count"), F.min("ts").alias("first_tick_ts"),
+        F.max("ts").alias("last_tick_ts"), F.min("bid").alias("min_bid"),
+        F.max("ask").alias("max_ask"), F.sum(spread).alias("spread_total"),
+        F.count(spread).alias("spread_n"), F.count_if(is_bad_quote()).alias("bad_tick_count"))
+    idents = rows.groupBy("symbol", "ts", "bid", "ask").agg(F.count(F.lit(1)).alias("n"))
+    return [
+        _changes_sink(stats, f"{folder}/stats", f"{folder}/_cp/stats"),
+        _changes_sink(idents.where(F.col("n") >= 2), f"{folder}/dups", f"{folder}/_cp/dups"),
+        _changes_sink(gap_changes(quotes), f"{folder}/gaps", f"{folder}/_cp/gaps"),
+    ]
+
+
+def stream_quality_summary(spark, folder: str) -> DataFrame:
+    """The per-symbol figures after every batch recorded below ``folder``."""
+    from tickbars.operators.quality import QUALITY_COLUMNS
+
+    stats = spark.read.parquet(f"{folder}/stats")
+    latest = (stats.groupBy("symbol")
+              .agg(F.max_by(F.struct(*[c for c in stats.columns if c not in ("symbol", "epoch")]),
+                            "epoch").alias("_s"))
+              .select("symbol", "_s.*"))
+    try:
+        dups = (spark.read.parquet(f"{folder}/dups").select("symbol", "ts", "bid", "ask").distinct()
+                .groupBy("symbol").agg(F.count(F.lit(1)).alias("duplicate_identity_groups")))
+    except Exception:
+        dups = None
+    try:
+        gaps = (current_gaps(spark.read.parquet(f"{folder}/gaps")).groupBy("symbol")
+                .agg(F.count(F.lit(1)).alias("gap_count_over_60s"),
+                     F.max("gap_seconds").alias("max_gap_seconds")))
+    except Exception:
+        gaps = None
+    out = latest.withColumn("avg_spread", exact_mean_double(F.col("spread_total"), F.col("spread_n")))
+    zero = F.lit(0).cast("bigint")
+    out = out.join(dups, "symbol", "left") if dups is not None else \
+        out.withColumn("duplicate_identity_groups", zero)
+    out = out.join(gaps, "symbol", "left") if gaps is not None else \
+        out.withColumn("gap_count_over_60s", zero).withColumn("max_gap_seconds", F.lit(None))
+    return (out.withColumn("duplicate_identity_groups", F.coalesce("duplicate_identity_groups", zero))
+            .withColumn("gap_count_over_60s", F.coalesce("gap_count_over_60s", zero))
+            .withColumn("max_gap_seconds",
+                        F.coalesce(F.col("max_gap_seconds").cast("decimal(18,6)"),
+                                   F.lit(0).cast("decimal(18,6)")))
+            .select(*QUALITY_COLUMNS))
