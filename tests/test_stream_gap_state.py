@@ -1,0 +1,47 @@
+"""The per-symbol gap state gives the gaps of the full ordering, whatever the arrival order."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tickbars.streaming.gaps import merge_times
+
+THRESHOLD = 60_000_000
+
+
+def brute_force(times):
+    s = sorted(set(times))
+    return {b: a for a, b in zip(s, s[1:]) if b - a > THRESHOLD}
+
+
+def replay(batches):
+    state = None
+    live = {}
+    for batch in batches:
+        times = np.unique(np.array(batch, dtype=np.int64))
+        state, opened, closed = merge_times(state, times, THRESHOLD)
+        for c in closed:
+            live.pop(c, None)
+        live.update(opened)
+    return live, state
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2_000_000_000), min_size=1, max_size=12),
+                min_size=1, max_size=8))
+def test_batches_in_any_order_give_full_ordering_gaps(batches):
+    live, state = replay(batches)
+    everything = [t for b in batches for t in b]
+    assert live == brute_force(everything)
+    assert state[2] == live
+    assert state[0] == min(everything) and state[1] == max(everything)
+
+
+def test_exactly_sixty_seconds_is_not_a_gap():
+    live, _ = replay([[0, 60_000_000], [120_000_001]])
+    assert live == {120_000_001: 60_000_000}
+
+
+def test_late_quote_splits_a_gap_into_two_short_ones():
+    live, _ = replay([[0, 100_000_000], [50_000_000]])
+    assert live == {}
