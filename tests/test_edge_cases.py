@@ -121,3 +121,20 @@ def test_built_bars_pass_the_bar_rules(spark):
     minute = bars_1m(stored_ticks(quotes_df(spark)))
     assert validate_bars(minute).count() == 0
     assert validate_bars(bars_15m(minute)).count() == 0
+
+
+def test_raw_validity_equals_rules_on_rounded_prices(spark):
+    from pyspark.sql import functions as F
+
+    from tickbars.functions.prices import to_price
+    from tickbars.operators.ticks import valid_tick
+
+    values = [None, float("nan"), float("inf"), -float("inf"), 0.0, 4.9999999999999996e-9, 5e-9,
+              1e-8, -1.0, 1.000000025, 2.675, 2.6749999999999998, 9999999999.99999,
+              9999999999.999999, 1e10, 1e20]
+    df = (spark.createDataFrame([(b, a) for b in values for a in values], "bid double, ask double")
+          .withColumn("symbol", F.lit("X")).withColumn("ts", F.current_timestamp()))
+    rb, ra = to_price("bid"), to_price("ask")
+    rounded = F.coalesce(rb.isNotNull() & ra.isNotNull() & (rb > 0) & (ra > 0) & (ra >= rb),
+                         F.lit(False))
+    assert df.where(rounded != valid_tick()).count() == 0

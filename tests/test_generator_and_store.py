@@ -80,7 +80,7 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark):
     minute = bars_1m(ticks)
     upsert_bars(store, "bars_1m", minute.where(F.col("symbol") == "A"))
     first = {(r.symbol, r.bucket_ts): r.created_at for r in store.read("bars_1m").collect()}
-    report = upsert_bars(store, "bars_1m", minute)
+    report = upsert_bars(store, "bars_1m", minute, report=True)
     assert {r.action for r in report.where(F.col("symbol") == "A").collect()} == {"update"}
     assert {r.action for r in report.where(F.col("symbol") == "B").collect()} == {"insert"}
     after = store.read("bars_1m").select(*BAR_1M_COLUMNS)

@@ -26,6 +26,35 @@ def to_price(c) -> Column:
     return F.when(~F.isnan(c), c).try_cast(PRICE)
 
 
+# Smallest double that rounds to a positive 8-place price: its shortest decimal
+# form is 5e-9, which rounds half away from zero to 0.00000001.
+SMALLEST_POSITIVE = 5e-9
+# Doubles below this magnitude always fit decimal(18,8) after rounding.
+SAFE_MAGNITUDE = 9.0e9
+
+
+def price_present(c) -> Column:
+    """``to_price(c) IS NOT NULL``, without the cast for ordinary values.
+
+    The cast is the costly part of conforming a quote; when a predicate is pushed
+    below the projection that rounds, Catalyst copies the cast into every
+    comparison. These raw-double forms are equivalent because rounding is
+    monotone, and they fall back to the cast only near the edges.
+    """
+    c = _col(c)
+    return c.isNotNull() & ((F.abs(c) < F.lit(SAFE_MAGNITUDE)) | to_price(c).isNotNull())
+
+
+def price_positive(c) -> Column:
+    """``to_price(c) > 0`` for a present price."""
+    return _col(c) >= F.lit(SMALLEST_POSITIVE)
+
+
+def prices_not_crossed(bid, ask) -> Column:
+    """``to_price(ask) >= to_price(bid)`` for present prices; rounds only crossed quotes."""
+    return (_col(ask) >= _col(bid)) | (to_price(ask) >= to_price(bid))
+
+
 def mid_price(bid="bid", ask="ask") -> Column:
     """Half the sum of bid and ask, rounded half away from zero to 8 places.
 

@@ -10,6 +10,9 @@ def broken_rules(rules: list[tuple[str, Column]]) -> Column:
     """An array of the names whose condition is true, in the given order.
 
     A condition that evaluates to NULL does not fire, so a rule over a missing
-    value stays silent, as a SQL ``CHECK`` does.
+    value stays silent, as a SQL ``CHECK`` does. The list is a ``concat`` of
+    one- or zero-element arrays, which whole-stage code generation compiles,
+    unlike a lambda filter over the array.
     """
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in rules])

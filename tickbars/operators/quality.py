@@ -59,9 +59,13 @@ def bad_ticks(rows: DataFrame) -> DataFrame:
 
 
 def bad_tick_counts(rows: DataFrame) -> DataFrame:
-    """Per symbol with bad rows, their number."""
-    return (rows.where(is_bad_quote()).groupBy("symbol")
-            .agg(F.count(F.lit(1)).alias("bad_tick_count")))
+    """Per symbol with bad rows, their number.
+
+    Counted inside the aggregate rather than filtered first, so the rounding
+    of prices runs once per row instead of once per comparison.
+    """
+    return (rows.groupBy("symbol").agg(F.count_if(is_bad_quote()).alias("bad_tick_count"))
+            .where(F.col("bad_tick_count") > 0))
 
 
 def quality_figures(rows: DataFrame, by_day: bool = False,

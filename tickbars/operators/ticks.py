@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.prices import mid_price, quote_spread, to_price
+from tickbars.functions.prices import (
+    mid_price,
+    price_positive,
+    price_present,
+    prices_not_crossed,
+    quote_spread,
+    to_price,
+)
 from tickbars.functions.rules import broken_rules
 from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time
 from tickbars.schemas import IDENTITY, TICK_COLUMNS
@@ -56,14 +63,28 @@ def is_bad_quote(bid="bid", ask="ask"):
     return F.coalesce((bid <= 0) | (ask <= 0) | (ask < bid), F.lit(False))
 
 
+def valid_tick(symbol="symbol", ts="ts", bid="bid", ask="ask"):
+    """True when every tick rule holds, stated on the raw doubles.
+
+    It equals the rules on the rounded prices, but the price cast only runs for
+    rare rows (huge or crossed prices), so a filter on validity stays cheap
+    after the optimizer pushes it below the rounding projection.
+    """
+    return F.coalesce(F.col(symbol).isNotNull() & F.col(ts).isNotNull()
+                      & price_present(bid) & price_present(ask)
+                      & price_positive(bid) & price_positive(ask)
+                      & prices_not_crossed(bid, ask), F.lit(False))
+
+
 def tick_violations(quotes: DataFrame) -> DataFrame:
     """Quote rows with rounded prices ``rbid``/``rask`` and their broken tick rules.
 
-    Raw columns pass through unchanged; ``violations`` lists the rules in
-    ``TICK_RULES`` order and ``is_valid`` is true when it is empty.
+    Raw columns pass through unchanged. ``is_valid`` is the plain conjunction of
+    the rules; ``violations`` lists the broken ones in ``TICK_RULES`` order and is
+    only built for invalid rows (empty otherwise), so validity checks on large
+    feeds never materialise lists.
     """
-    rbid, rask = to_price("bid"), to_price("ask")
-    df = quotes.withColumn("rbid", rbid).withColumn("rask", rask)
+    df = quotes.withColumn("rbid", to_price("bid")).withColumn("rask", to_price("ask"))
     b, a = F.col("rbid"), F.col("rask")
     rules = [
         ("missing_symbol", F.col("symbol").isNull()),
@@ -74,8 +95,10 @@ def tick_violations(quotes: DataFrame) -> DataFrame:
         ("ask_not_positive", a <= 0),
         ("ask_below_bid", a < b),
     ]
-    return (df.withColumn("violations", broken_rules(rules))
-            .withColumn("is_valid", F.size("violations") == 0))
+    df = df.withColumn("is_valid", valid_tick())
+    return df.withColumn("violations",
+                         F.when(F.col("is_valid"), F.array().cast("array<string>"))
+                         .otherwise(broken_rules(rules)))
 
 
 def validate_ticks(quotes: DataFrame) -> DataFrame:

@@ -29,11 +29,12 @@ def written_bars(new_bars: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_bars(store: QuoteStore, name: str, new_bars: DataFrame,
-                now: Column | None = None) -> DataFrame:
-    """Merge ``new_bars`` into the store table ``name`` and return the rows written.
+                now: Column | None = None, report: bool = False) -> DataFrame | None:
+    """Merge ``new_bars`` into the store table ``name``.
 
-    The new bars, the report and the merged dates are staged before the
-    overwrite, so nothing re-reads the table it is replacing.
+    The new bars and the merged dates are staged before the overwrite, so a
+    failed overwrite is rerun from the staged rows. With ``report``, the rows
+    written, marked insert or update, are staged before the write and returned.
     """
     now = now if now is not None else F.current_timestamp()
     value_cols = [f.name for f in store.schema(name).fields
@@ -43,15 +44,16 @@ def upsert_bars(store: QuoteStore, name: str, new_bars: DataFrame,
                       .withColumn(DATE_COL, utc_date("bucket_ts")), "new-bars")
     dates = store.touched_dates(new, "bucket_ts")
     stored = store.read(name, dates=dates)
-    report = store.stage(written_bars(new.drop("created_at", DATE_COL), stored), "written")
+    written = (store.stage(written_bars(new.drop("created_at", DATE_COL), stored), "written")
+               if report else None)
     kept = stored.join(new.select(*BAR_KEY), BAR_KEY, "left_anti")
     merged = store.stage(kept.unionByName(new), "merged")
     store.overwrite_dates(name, merged)
-    return report
+    return written
 
 
 def build_bars(store: QuoteStore, dates: list | None = None, now: Column | None = None,
-               strict: bool = False) -> dict[str, DataFrame]:
+               strict: bool = False, report: bool = False) -> dict[str, DataFrame | None]:
     """Refresh 1-minute bars from stored ticks, then 15-minute bars from the stored
     1-minute table, for ``dates`` (all dates when None).
 
@@ -59,9 +61,9 @@ def build_bars(store: QuoteStore, dates: list | None = None, now: Column | None
     dates of both bar tables that change.
     """
     ticks = store.read("ticks", dates=dates)
-    written_1m = upsert_bars(store, "bars_1m", bars_1m(ticks, strict=strict), now)
+    written_1m = upsert_bars(store, "bars_1m", bars_1m(ticks, strict=strict), now, report)
     minute = store.read("bars_1m", dates=dates)
-    written_15m = upsert_bars(store, "bars_15m", bars_15m(minute), now)
+    written_15m = upsert_bars(store, "bars_15m", bars_15m(minute), now, report)
     return {"bars_1m": written_1m, "bars_15m": written_15m}
 
 

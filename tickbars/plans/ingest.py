@@ -26,7 +26,11 @@ class InvalidQuotesError(ValueError):
 
 @dataclass
 class IngestOutcome:
-    """What one ingest did. ``counts`` and ``inserted`` are staged, not lazy."""
+    """What one ingest did.
+
+    ``inserted`` is staged. ``counts`` is computed from the batch and the staged
+    rows only, neither of which a later write changes, so it stays lazy.
+    """
 
     counts: DataFrame  # run_id, received, inserted, duplicate, invalid, rejected
     inserted: DataFrame  # the ticks appended, with utc_date
@@ -41,7 +45,7 @@ def new_ticks(store: QuoteStore, batch: DataFrame) -> DataFrame:
     """
     valid = tick_violations(batch).transform(_valid_from)
     first = first_arrivals(valid)
-    dates = store.touched_dates(valid, "ts")
+    dates = store.touched_dates(batch, "ts")
     held = store.read("ticks", dates=dates).select(*IDENTITY)
     return with_mid_spread(first.join(held, IDENTITY, "left_anti"))
 
@@ -78,7 +82,6 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
               .withColumn("duplicate", F.col("received") - F.col("invalid") - F.col("inserted"))
               .withColumn("rejected", F.col("duplicate") + F.col("invalid"))
               .select("run_id", "received", "inserted", "duplicate", "invalid", "rejected"))
-    counts = store.stage(counts, "counts")
     dates = store.touched_dates(fresh, "ts")
 
     if on_invalid == "quarantine":
