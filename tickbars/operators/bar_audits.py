@@ -79,3 +79,18 @@ def incomplete_windows(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
              .select("symbol", "bucket_ts", F.lit(0).alias("bar_count"),
                      all_minutes(F.col("bucket_ts")).alias("missing_minutes")))
     return partial.unionByName(empty)
+
+
+def bar_coverage(bars: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: minutes holding a 1-minute bar, minutes in the day's
+    active span (first to last bar, inclusive) and the covered share."""
+    from tickbars.functions.timebins import utc_date
+
+    day = bars.groupBy("symbol", utc_date("bucket_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("minutes_with_bars"),
+        F.min("bucket_ts").alias("first_bar_ts"), F.max("bucket_ts").alias("last_bar_ts"))
+    span = ((micros("last_bar_ts") - micros("first_bar_ts")) / F.lit(MICROS_PER_MINUTE) + 1).cast("bigint")
+    return (day.withColumn("span_minutes", span)
+            .withColumn("coverage", (F.col("minutes_with_bars") / F.col("span_minutes")).cast("double"))
+            .select("symbol", "day", "first_bar_ts", "last_bar_ts", "minutes_with_bars",
+                    "span_minutes", "coverage"))

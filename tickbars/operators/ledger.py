@@ -138,3 +138,21 @@ def validate_component_log(log: DataFrame) -> DataFrame:
     """Entries whose status is not exactly one of the allowed values."""
     ok = F.coalesce(F.col("status").isin(COMPONENT_STATUSES), F.lit(False))
     return log.where(~ok).select("entry_id", "component_name", "status")
+
+
+def run_durations(current: DataFrame) -> DataFrame:
+    """Per load's current version: how long it ran and how fast it received rows.
+
+    ``duration_seconds`` is NULL while the load runs; ``rows_per_second`` is NULL
+    when the duration is not positive.
+    """
+    from tickbars.functions.timebins import elapsed_seconds
+
+    dur = F.when(F.col("finished_at").isNotNull(), elapsed_seconds("finished_at", "started_at"))
+    return (current.withColumn("duration_seconds", dur)
+            .withColumn("rows_per_second",
+                        F.when(F.col("duration_seconds") > 0,
+                               F.col("rows_received").cast("double")
+                               / F.col("duration_seconds").cast("double")))
+            .select("run_id", "source_name", "status", "started_at", "finished_at",
+                    "rows_received", "duration_seconds", "rows_per_second"))

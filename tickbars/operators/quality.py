@@ -335,3 +335,13 @@ def quality_gate(figures: DataFrame, limits: DataFrame) -> DataFrame:
     return out.select("symbol", "duplicate_identity_groups", "bad_tick_count",
                       "gap_count_over_60s", pick("limit_id").alias("limit_id"),
                       F.coalesce(passed, F.lit(False)).alias("passed"))
+
+
+def source_quality(by_run: DataFrame) -> DataFrame:
+    """Per feed source: loads, rows and the share of invalid, missing-price, bad and
+    repeated rows over all its loads (``quality_by_run`` rows as input)."""
+    share = lambda c: (F.sum(c) / F.sum("rows")).cast("double")
+    return by_run.groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("loads"), F.sum("rows").alias("rows"),
+        share("invalid").alias("invalid_share"), share("missing_price").alias("missing_price_share"),
+        share("bad").alias("bad_share"), share("repeated_rows").alias("repeated_share"))

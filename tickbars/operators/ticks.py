@@ -181,16 +181,27 @@ class RunConflictError(ValueError):
 def late_ticks(ticks: DataFrame) -> DataFrame:
     """Stored ticks that arrived after a tick of a later minute of their symbol.
 
-    Per symbol-minute the earliest arrival is aggregated first; a suffix minimum
-    over the symbol's later minutes then gives, for each minute, the first
-    arrival of any later minute. A tick is late when that arrival came before it.
+    Per symbol-minute the earliest arrival is aggregated first. The first arrival
+    of any later minute is then a suffix minimum, taken in two bounded windows:
+    over the minutes of one UTC day (at most 1440 rows) and over the symbol's
+    days. A tick is late when that arrival came before it.
     """
+    from tickbars.functions.timebins import utc_date
+
     t = ticks.withColumn("bucket_ts", floor_time("ts", MICROS_PER_MINUTE))
-    minute_first = t.groupBy("symbol", "bucket_ts").agg(F.min("seq").alias("minute_first_seq"))
-    later = (Window.partitionBy("symbol").orderBy(F.col("bucket_ts").desc())
+    minute_first = (t.groupBy("symbol", "bucket_ts")
+                    .agg(F.min("seq").alias("_first"))
+                    .withColumn("_day", utc_date("bucket_ts")))
+    in_day = (Window.partitionBy("symbol", "_day").orderBy(F.col("bucket_ts").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    later_in_day = minute_first.withColumn("_later_in_day", F.min("_first").over(in_day))
+    day_first = minute_first.groupBy("symbol", "_day").agg(F.min("_first").alias("_day_first"))
+    later = (Window.partitionBy("symbol").orderBy(F.col("_day").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    later_first = minute_first.select(
-        "symbol", "bucket_ts", F.min("minute_first_seq").over(later).alias("first_later_seq"))
-    return (t.join(later_first, ["symbol", "bucket_ts"])
+    later_days = day_first.select("symbol", "_day", F.min("_day_first").over(later).alias("_later_days"))
+    first_later = (later_in_day.join(later_days, ["symbol", "_day"])
+                   .select("symbol", "bucket_ts",
+                           F.least("_later_in_day", "_later_days").alias("first_later_seq")))
+    return (t.join(first_later, ["symbol", "bucket_ts"])
             .where(F.col("first_later_seq") < F.col("seq"))
             .select("seq", "run_id", "symbol", "ts", "bucket_ts", "first_later_seq"))

@@ -196,3 +196,14 @@ def load_bar_effects_job(spark, root):
 def stored_ticks_job(spark, root):
     """The stored tick table of a full load, without writing it."""
     return stored_ticks_of(spark, root).select(*TICK_COLUMNS)
+
+
+def bar_coverage_job(spark, root):
+    """How much of each symbol's active day has 1-minute bars."""
+    from tickbars.operators.bar_audits import bar_coverage
+    return bar_coverage(bars_1m_of(spark, root))
+
+
+def source_quality_job(spark, root):
+    """Quality figures per feed source, over all its loads."""
+    return Q.source_quality(quality_by_run_job(spark, root))

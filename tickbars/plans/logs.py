@@ -59,3 +59,7 @@ def bar_counts_job(spark, root):
 def duplicate_bars_job(spark, root):
     return duplicate_bars({"minute_bars": read_table(spark, root, "minute_bars"),
                            "quarter_bars": read_table(spark, root, "quarter_bars")})
+
+
+def run_durations_job(spark, root):
+    return R.run_durations(current_runs_job(spark, root))

@@ -51,6 +51,15 @@ def load_ticks_job(spark, root):
     return stored_tick_table(store)
 
 
+def quarantine_ticks_job(spark, root):
+    """Ingest the feed, diverting invalid quotes with their reasons to the quarantine
+    table, and return that table; the tick table receives none of them."""
+    store = fresh_store(spark, "quarantine")
+    ingest_quotes(store, read_table(spark, root, "quotes"), on_invalid="quarantine")
+    return store.read("quarantine_ticks").select("seq", "run_id", "symbol", "ts", "bid", "ask",
+                                                  "violations")
+
+
 def restart_ingest_job(spark, root, cutoff: datetime = RESTART_CUTOFF):
     """Ingest what arrived before ``cutoff``, stop, then ingest the whole feed again.
 
