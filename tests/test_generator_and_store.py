@@ -98,3 +98,38 @@ def test_refresh_of_touched_dates_equals_full_rebuild(spark):
     assert sorted(store.read("bars_1m").select(*BAR_1M_COLUMNS).collect()) == sorted(full.collect())
     assert sorted(store.read("bars_15m").select(*bars_15m(full).columns).collect()) \
         == sorted(bars_15m(full).collect())
+
+
+def test_load_and_build_matches_the_reference_counts(spark):
+    from datetime import datetime, timezone
+
+    from tickbars.plans.runs import finish_run, load_and_build, start_run
+
+    store = fresh_store(spark, "test-load-build")
+    staged = synthetic_ticks(spark, minutes=30, ticks_per_minute=4).drop("run_id", "seq")
+    counts = load_and_build(store, staged, "synthetic", "SYNTH_XAUUSD")
+    assert counts == {"ingestion_runs": 1, "ticks": 120, "bars_1m": 30, "bars_15m": 2}
+    ledger = store.read("ingestion_runs").orderBy("version").collect()
+    assert [(r.version, r.status) for r in ledger] == [(1, "running"), (2, "completed")]
+    assert (ledger[-1].rows_received, ledger[-1].rows_inserted, ledger[-1].rows_rejected) \
+        == (120, 120, 0)
+    seqs = [r.seq for r in store.read("ticks").collect()]
+    assert len(set(seqs)) == 120 and min(seqs) >= 1
+    second = start_run(store, "synthetic", "SYNTH_XAUUSD")
+    assert second == 2
+    when = datetime(2026, 1, 2, tzinfo=timezone.utc)
+    finish_run(store, second, 5, 4, 1, "failed", now=when)
+    finish_run(store, second, 6, 6, 0, now=when)
+    from tickbars.operators.ledger import current_runs
+    cur = {r.run_id: r for r in current_runs(store.read("ingestion_runs")).collect()}
+    assert (cur[2].version, cur[2].status, cur[2].rows_received) == (3, "completed", 6)
+    with pytest.raises(ValueError):
+        finish_run(store, second, 1, 1, status="done")
+
+
+def test_ordered_gap_report(spark):
+    from tickbars.operators.gaps import tick_gaps
+    from tickbars.operators.ticks import conformed_rows
+
+    rows = tick_gaps(conformed_rows(quotes_df(spark)), ordered=True).collect()
+    assert [r.current_ts for r in rows] == sorted(r.current_ts for r in rows)

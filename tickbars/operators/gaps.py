@@ -93,14 +93,16 @@ def gap_rows(rows: DataFrame, threshold_seconds: float = DEFAULT_THRESHOLD_SECON
 
 
 def tick_gaps(rows: DataFrame, threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS,
-              slice_minutes: int = DEFAULT_SLICE_MINUTES) -> DataFrame:
+              slice_minutes: int = DEFAULT_SLICE_MINUTES, ordered: bool = False) -> DataFrame:
     """One row per silence strictly over ``threshold_seconds`` between consecutive rows.
 
     Silence before a symbol's first or after its last row is not a gap.
-    ``gap_seconds`` is exact to the microsecond.
+    ``gap_seconds`` is exact to the microsecond. With ``ordered`` the report is
+    sorted by symbol and closing time, at the cost of a range-partitioned sort.
     """
-    return (gap_rows(rows, threshold_seconds, slice_minutes)
-            .withColumn("gap_seconds", elapsed_seconds("current_ts", "previous_ts")))
+    out = (gap_rows(rows, threshold_seconds, slice_minutes)
+           .withColumn("gap_seconds", elapsed_seconds("current_ts", "previous_ts")))
+    return out.orderBy("symbol", "current_ts") if ordered else out
 
 
 def gap_stats(rows: DataFrame, threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS,

@@ -132,15 +132,20 @@ QUALITY_COLUMNS = ["symbol", "tick_count", "first_tick_ts", "last_tick_ts", "min
 
 
 def quality_summary(rows: DataFrame, bars_1m: DataFrame, bars_15m: DataFrame,
-                    threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS) -> DataFrame:
-    """One data-quality row per symbol of ``rows``, with its bar counts; missing figures are 0."""
+                    threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS,
+                    ordered: bool = False) -> DataFrame:
+    """One data-quality row per symbol of ``rows``, with its bar counts; missing figures are 0.
+
+    With ``ordered`` the rows are sorted by symbol (binary order).
+    """
     figures = quality_figures(rows, threshold_seconds=threshold_seconds)
     counts = bar_counts(bars_1m, bars_15m)
     zero = F.lit(0).cast("bigint")
-    return (figures.join(counts, "symbol", "left")
-            .select(*QUALITY_COLUMNS,
-                    F.coalesce("bars_1m_count", zero).alias("bars_1m_count"),
-                    F.coalesce("bars_15m_count", zero).alias("bars_15m_count")))
+    out = (figures.join(counts, "symbol", "left")
+           .select(*QUALITY_COLUMNS,
+                   F.coalesce("bars_1m_count", zero).alias("bars_1m_count"),
+                   F.coalesce("bars_15m_count", zero).alias("bars_15m_count")))
+    return out.orderBy("symbol") if ordered else out
 
 
 def daily_quality_summary(rows: DataFrame,

@@ -57,6 +57,10 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
     ``on_invalid``: ``"quarantine"`` writes invalid rows with their reasons to
     ``quarantine_ticks``; ``"raise"`` refuses the whole batch before any write;
     ``"skip"`` only counts them. ``run_id`` stamps a batch that has none.
+
+    A batch without ``seq`` is numbered above the store's highest seq in the
+    order ``monotonically_increasing_id`` gives; ties in time are then broken
+    by file order, and the numbers are fixed by staging before they are used.
     """
     if on_invalid not in ("quarantine", "raise", "skip"):
         raise ValueError(f"on_invalid must be quarantine, raise or skip, not {on_invalid!r}")
@@ -65,6 +69,10 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
         batch = batch.withColumn("run_id", F.lit(run_id).cast("bigint"))
     if "received_at" not in batch.columns:
         batch = batch.withColumn("received_at", now)
+    if "seq" not in batch.columns:
+        top = store.read("ticks").agg(F.max("seq")).first()[0] or 0
+        batch = store.stage(batch.withColumn("seq", F.lit(top + 1) + F.monotonically_increasing_id()),
+                            "numbered")
     v = tick_violations(batch)
     if on_invalid == "raise" and v.where(~F.col("is_valid")).limit(1).count() > 0:
         raise InvalidQuotesError("batch holds invalid quotes; see quarantine_ticks")
