@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.prices import exact_mean_double
-from tickbars.functions.timebins import elapsed_seconds, micros, utc_date
+from tickbars.functions.timebins import micros, utc_date
 from tickbars.operators.gaps import (
     DEFAULT_SLICE_MINUTES,
     DEFAULT_THRESHOLD_SECONDS,

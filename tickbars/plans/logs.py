@@ -5,7 +5,6 @@ from __future__ import annotations
 from tickbars.operators import audits as A
 from tickbars.operators import ledger as R
 from tickbars.operators.bar_audits import duplicate_bars
-from tickbars.operators.bars import validate_bars
 from tickbars.operators.quality import bar_counts
 from tickbars.sources.tables import read_table, row_counts
 

@@ -19,7 +19,7 @@ from tickbars.operators.gaps import gap_stats
 from tickbars.operators.ticks import conformed_rows, stored_ticks
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
 from tickbars.plans.ingest import ingest_quotes, new_ticks, stored_tick_table
-from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, ROLLUP_COLUMNS, TICK_COLUMNS, TICKS
+from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, TICK_COLUMNS, TICKS
 from tickbars.session import new_job_dir
 from tickbars.sources.layout import clustered_write, range_scan
 from tickbars.sources.store import QuoteStore, import_bars
