@@ -29,12 +29,17 @@ def written_bars(new_bars: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_bars(store: QuoteStore, name: str, new_bars: DataFrame,
-                now: Column | None = None, report: bool = False) -> DataFrame | None:
+                now: Column | None = None, report: bool = False,
+                dates: list | None = None) -> DataFrame | None:
     """Merge ``new_bars`` into the store table ``name``.
 
-    The new bars and the merged dates are staged before the overwrite, so a
-    failed overwrite is rerun from the staged rows. With ``report``, the rows
-    written, marked insert or update, are staged before the write and returned.
+    ``dates``, when given, must hold every UTC date of ``new_bars`` (a caller
+    that built them from those dates knows it); otherwise the dates are
+    collected from the new bars. The new bars are staged once, since the merge
+    reads them twice and rebuilding them would scan the ticks again. The merged
+    dates are staged before the overwrite, so a failed overwrite is rerun from
+    the staged rows. With ``report``, the rows written, marked insert or
+    update, are staged before the write and returned.
     """
     now = now if now is not None else F.current_timestamp()
     value_cols = [f.name for f in store.schema(name).fields
@@ -42,7 +47,8 @@ def upsert_bars(store: QuoteStore, name: str, new_bars: DataFrame,
     new = store.stage(new_bars.select(*value_cols)
                       .withColumn("created_at", now)
                       .withColumn(DATE_COL, utc_date("bucket_ts")), "new-bars")
-    dates = store.touched_dates(new, "bucket_ts")
+    if dates is None:
+        dates = store.touched_dates(new, "bucket_ts")
     stored = store.read(name, dates=dates)
     written = (store.stage(written_bars(new.drop("created_at", DATE_COL), stored), "written")
                if report else None)
@@ -61,9 +67,9 @@ def build_bars(store: QuoteStore, dates: list | None = None, now: Column | None
     dates of both bar tables that change.
     """
     ticks = store.read("ticks", dates=dates)
-    written_1m = upsert_bars(store, "bars_1m", bars_1m(ticks, strict=strict), now, report)
+    written_1m = upsert_bars(store, "bars_1m", bars_1m(ticks, strict=strict), now, report, dates)
     minute = store.read("bars_1m", dates=dates)
-    written_15m = upsert_bars(store, "bars_15m", bars_15m(minute), now, report)
+    written_15m = upsert_bars(store, "bars_15m", bars_15m(minute), now, report, dates)
     return {"bars_1m": written_1m, "bars_15m": written_15m}
 
 

@@ -41,10 +41,13 @@ def new_ticks(store: QuoteStore, batch: DataFrame) -> DataFrame:
     """Valid first arrivals of ``batch`` whose identity the store does not hold.
 
     Only the stored dates the batch touches are read; the anti-join then runs
-    on identity columns, which carry no NULLs among valid quotes.
+    on identity columns, which carry no NULLs among valid quotes. A store with
+    no ticks yet needs neither the dates nor the join.
     """
     valid = tick_violations(batch).transform(_valid_from)
     first = first_arrivals(valid)
+    if not store.holds("ticks"):
+        return with_mid_spread(first)
     dates = store.touched_dates(batch, "ts")
     held = store.read("ticks", dates=dates).select(*IDENTITY)
     return with_mid_spread(first.join(held, IDENTITY, "left_anti"))

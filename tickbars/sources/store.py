@@ -63,11 +63,8 @@ class QuoteStore:
         With ``dates``, only those UTC-date partitions are listed and read.
         """
         schema, partitioned = STORE_TABLES[name]
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        df = self._load(name)
+        if df is None:
             df = self.spark.createDataFrame([], schema)
         if dates is not None:
             if not partitioned:
@@ -75,6 +72,18 @@ class QuoteStore:
             df = df.where(F.col(DATE_COL).isin(list(dates)))
         return df
 
+    def holds(self, name: str) -> bool:
+        """Whether ``name`` has been written to at least once (a file listing, no scan)."""
+        return self._load(name) is not None
+
+    def _load(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = self.schema(name)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

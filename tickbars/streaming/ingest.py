@@ -30,12 +30,12 @@ def refresh_touched_bars(store: QuoteStore, inserted: DataFrame, dates: list) ->
     touched = inserted.select("symbol", minute.alias("_m")).distinct()
     ticks = (store.read("ticks", dates=dates).withColumn("_m", minute)
              .join(touched, ["symbol", "_m"], "left_semi").drop("_m"))
-    upsert_bars(store, "bars_1m", bars_1m(ticks))
+    upsert_bars(store, "bars_1m", bars_1m(ticks), dates=dates)
     quarter = floor_time("bucket_ts", 15 * MICROS_PER_MINUTE)
     touched_q = touched.select("symbol", floor_time("_m", 15 * MICROS_PER_MINUTE).alias("_q")).distinct()
     minutes = (store.read("bars_1m", dates=dates).withColumn("_q", quarter)
                .join(touched_q, ["symbol", "_q"], "left_semi").drop("_q"))
-    upsert_bars(store, "bars_15m", bars_15m(minutes))
+    upsert_bars(store, "bars_15m", bars_15m(minutes), dates=dates)
 
 
 def stream_ingest(store: QuoteStore, quotes: DataFrame, checkpoint: str,
