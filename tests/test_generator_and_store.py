@@ -88,6 +88,29 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark):
     assert set(first) <= {(r.symbol, r.bucket_ts) for r in after.collect()}
 
 
+def test_store_holds_a_table_only_after_a_write(spark):
+    store = fresh_store(spark, "test-holds")
+    assert not store.holds("ticks")
+    assert store.read("ticks").count() == 0
+    ingest_quotes(store, quotes_df(spark))
+    assert store.holds("ticks") and not store.holds("bars_1m")
+
+
+def test_upsert_with_known_dates_equals_collected_dates(spark):
+    from tickbars.functions.timebins import utc_date
+
+    minute = bars_1m(stored_ticks(quotes_df(spark)))
+    dates = sorted(r[0] for r in minute.select(utc_date("bucket_ts")).distinct().collect())
+    given, collected = fresh_store(spark, "test-dates-given"), fresh_store(spark, "test-dates-found")
+    for store in (given, collected):
+        upsert_bars(store, "bars_1m", minute.where(F.col("symbol") == "A"))
+    upsert_bars(given, "bars_1m", minute, dates=dates)
+    upsert_bars(collected, "bars_1m", minute)
+    assert sorted(given.read("bars_1m").select(*BAR_1M_COLUMNS).collect()) \
+        == sorted(collected.read("bars_1m").select(*BAR_1M_COLUMNS).collect()) \
+        == sorted(minute.collect())
+
+
 def test_refresh_of_touched_dates_equals_full_rebuild(spark):
     store = fresh_store(spark, "test-refresh")
     out = ingest_quotes(store, quotes_df(spark))
