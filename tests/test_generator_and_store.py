@@ -67,6 +67,18 @@ def test_ingest_is_idempotent(spark):
     assert store.read("quarantine_ticks").count() == 6
 
 
+def test_ingest_without_the_pair_broadcast_is_idempotent(spark, monkeypatch):
+    import tickbars.plans.ingest as ingest
+
+    monkeypatch.setattr(ingest, "BROADCAST_ROW_LIMIT", 0)
+    store = fresh_store(spark, "test-replay-wide")
+    ingest_quotes(store, quotes_df(spark))
+    before = sorted(stored_tick_table(store).collect())
+    again = ingest_quotes(store, quotes_df(spark))
+    assert sorted(stored_tick_table(store).collect()) == before
+    assert {r.run_id: r.inserted for r in again.counts.collect()} == {1: 0, 2: 0, 3: 0}
+
+
 def test_ingest_can_refuse_invalid_batches(spark):
     store = fresh_store(spark, "test-refuse")
     with pytest.raises(InvalidQuotesError):

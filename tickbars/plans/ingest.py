@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.timebins import utc_date
+from tickbars.operators.joins import BROADCAST_ROW_LIMIT
 from tickbars.operators.loads import _valid_from
 from tickbars.operators.ticks import first_arrivals, tick_violations, with_mid_spread
 from tickbars.schemas import DATE_COL, IDENTITY, TICK_COLUMNS
@@ -40,17 +41,29 @@ class IngestOutcome:
 def new_ticks(store: QuoteStore, batch: DataFrame) -> DataFrame:
     """Valid first arrivals of ``batch`` whose identity the store does not hold.
 
-    Only the stored dates the batch touches are read; the anti-join then runs
-    on identity columns, which carry no NULLs among valid quotes. A store with
-    no ticks yet needs neither the dates nor the join.
+    Only the stored dates the batch touches are read. When the batch touches
+    at most ``BROADCAST_ROW_LIMIT`` (symbol, date) pairs, as a load of a few
+    symbols does, the stored rows are first narrowed to those pairs by a
+    broadcast semi-join, so other symbols' ticks of the same dates never reach
+    the shuffle. The narrowing is exact: a stored tick with the identity of a
+    batch row has its symbol and date. The anti-join then runs on identity
+    columns, which carry no NULLs among valid quotes. A store with no ticks
+    yet needs neither the dates nor the join.
     """
     valid = tick_violations(batch).transform(_valid_from)
     first = first_arrivals(valid)
     if not store.holds("ticks"):
         return with_mid_spread(first)
-    dates = store.touched_dates(batch, "ts")
-    held = store.read("ticks", dates=dates).select(*IDENTITY)
-    return with_mid_spread(first.join(held, IDENTITY, "left_anti"))
+    pairs = (batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+             .select("symbol", utc_date("ts").alias(DATE_COL)).distinct())
+    found = pairs.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(found) <= BROADCAST_ROW_LIMIT:
+        dates = sorted({r[DATE_COL] for r in found})
+        held = (store.read("ticks", dates=dates)
+                .join(F.broadcast(pairs), ["symbol", DATE_COL], "left_semi"))
+    else:
+        held = store.read("ticks", dates=store.touched_dates(batch, "ts"))
+    return with_mid_spread(first.join(held.select(*IDENTITY), IDENTITY, "left_anti"))
 
 
 def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quarantine",
