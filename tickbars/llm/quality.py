@@ -23,15 +23,21 @@ SAMPLE_ROWS = 4_000
 BUCKET_BITS, WIDTH = 16, 12
 NGRAMS = (3, 5)
 EPOCHS, RATE = 6, 0.5
+_STUTTER = np.uint64(0x94D049BB133111EB)
 
 
 def subword_buckets(text: str | None) -> np.ndarray:
-    """Buckets of the words and byte runs of a text, with repeats. Case and signs count."""
+    """Buckets of the words and byte runs of a text, with repeats. Case and signs count.
+
+    A word equal to the one before adds a bucket that all such words share: stuttering shows
+    in any language, whatever the word.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.zeros(0, np.int64)
     starts = np.append(0, np.flatnonzero((data[:-1] == 32) | (data[:-1] == 10)) + 1)
-    found = [segment_hashes(data, starts)]
+    words = segment_hashes(np.append(data, np.uint8(32)), starts)
+    found = [words, np.full(int((words[1:] == words[:-1]).sum()), _STUTTER)]
     wide = data.astype(np.uint64)
     for size in NGRAMS:
         if len(data) >= size:

@@ -18,7 +18,7 @@ from tickbars.llm.tables import corpus_table
 from tickbars.llm.toxicity import score_toxicity, train_toxicity_chain
 
 # Chance of the label from which a document counts as toxic, and as of good quality.
-TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+TOXIC_FROM, GOOD_FROM = 0.2, 0.3
 # One document in so many is a search query, and one vector in so many.
 QUERY_EVERY, VECTOR_QUERY_EVERY = 50, 20
 
