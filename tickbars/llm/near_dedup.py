@@ -164,7 +164,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _block_links(min_similarity: float):
-    """Links between two blocks of texts, as few as keep their classes connected."""
+    """Links between two blocks of texts, as few as join their classes with each other and the hub's."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,7 +173,8 @@ def _block_links(min_similarity: float):
                 ids = [[x["rep"] for x in side] for side in (left, right)]
                 shared = _overlaps(*sets)
                 total = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]]) - shared
-                root: dict[int, int] = {}
+                # Texts that the hub already links are one class, here under the name None.
+                root: dict[int | None, int | None] = {x["rep"]: None for side in (left, right) for x in side if x["linked"]}
 
                 def find(x: int) -> int:
                     while root.setdefault(x, x) != x:
@@ -194,8 +195,8 @@ def _block_links(min_similarity: float):
 def _stray_links(placed: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Links of texts that are not similar to their band's hub.
 
-    ``placed`` has ``band, rep, far``: the members of each band except its hub, with their
-    distance to it. Members are cut into blocks in order of that distance, and each block
+    ``placed`` has ``band, rep, far, linked``: the members of each band except its hub, with
+    their distance to it and whether it is near enough for a link. Members are cut into blocks in order of that distance, and each block
     with strays is compared with the blocks whose distances come near enough.
     """
     reach = 1 - min_similarity
@@ -203,12 +204,12 @@ def _stray_links(placed: DataFrame, texts: DataFrame, min_similarity: float) ->
     open_bands = (placed.groupBy("band").agg(F.max("far").alias("most"), F.count(F.lit(1)).alias("n"))
                   .where((F.col("most") > reach) & (F.col("n") > 1)).select("band"))
     cut = written(placed.join(open_bands, "band", "left_semi").select(
-        "band", "rep", "far", F.floor((F.row_number().over(order) - 1) / BLOCK).alias("block")), "blocks")
+        "band", "rep", "far", "linked", F.floor((F.row_number().over(order) - 1) / BLOCK).alias("block")), "blocks")
     bags = (texts.join(cut.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
             .mapInPandas(_bagged, "rep long, items binary"))
     blocks = written(
         cut.join(bags, "rep").groupBy("band", "block").agg(
-            F.array_sort(F.collect_list(F.struct("rep", "items"))).alias("members"),
+            F.array_sort(F.collect_list(F.struct("rep", "linked", "items"))).alias("members"),
             F.min("far").alias("nearest"), F.max("far").alias("farthest")), "bagged-blocks")
     left, right = blocks.alias("l"), blocks.alias("r")
     pairs = (left.join(right, F.col("l.band") == F.col("r.band"))
@@ -256,9 +257,10 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         .select("a", "b", "text_a", "text_b")
         .mapInPandas(_measured, "a long, b long, similarity double"), "hub-links")
     placed = members.join(to_hub.select(F.col("a").alias("rep"), F.col("b").alias("hub"),
-                                        (1 - F.col("similarity")).alias("far")), ["rep", "hub"])
+                                        (1 - F.col("similarity")).alias("far"),
+                                        (F.col("similarity") >= min_similarity).alias("linked")), ["rep", "hub"])
     links = (to_hub.where(F.col("similarity") >= min_similarity).select("a", "b")
-             .unionByName(_stray_links(placed.select("band", "rep", "far"), involved, min_similarity)))
+             .unionByName(_stray_links(placed.select("band", "rep", "far", "linked"), involved, min_similarity)))
     classes = connected_classes(links).withColumnRenamed("node", "rep")
     named = texts.select("digest", "rep").join(classes, "rep", "left").select(
         "digest", F.coalesce("class_id", "rep").alias("class_id"))
