@@ -175,6 +175,7 @@ def _block_links(min_similarity: float):
                 total = np.array([len(x) for x in sets[0]])[:, None] + np.array([len(x) for x in sets[1]]) - shared
                 # Texts that the hub already links are one class, here under the name None.
                 root: dict[int | None, int | None] = {x["rep"]: None for side in (left, right) for x in side if x["linked"]}
+                root[None] = None
 
                 def find(x: int) -> int:
                     while root.setdefault(x, x) != x:

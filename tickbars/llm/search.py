@@ -165,6 +165,7 @@ def search_documents(queries: DataFrame, docs: DataFrame, k: int = RESULTS) -> D
                     yield search_shard(shard, shared.value, mean_length, k)
 
         part = written(index.mapInPandas(search, "query_id long, doc_id long, score double"), "results")
+        shared.destroy()
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
