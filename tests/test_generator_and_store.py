@@ -64,19 +64,24 @@ def test_ingest_is_idempotent(spark):
     assert sorted(stored_tick_table(store).collect()) == before
     assert {r.run_id: r.inserted for r in first.counts.collect()} == {1: 4, 2: 2, 3: 1}
     assert {r.run_id: r.inserted for r in again.counts.collect()} == {1: 0, 2: 0, 3: 0}
-    assert store.read("quarantine_ticks").count() == 6
+    assert store.read("quarantine_ticks").count() == 3
 
 
-def test_ingest_without_the_pair_broadcast_is_idempotent(spark, monkeypatch):
-    import tickbars.plans.ingest as ingest
+def test_a_load_that_stopped_before_its_bars_gets_them_when_it_runs_again(spark):
+    whole, stopped = fresh_store(spark, "test-whole"), fresh_store(spark, "test-stopped")
+    build_bars(whole, dates=ingest_quotes(whole, quotes_df(spark)).touched_dates)
+    ingest_quotes(stopped, quotes_df(spark))
+    build_bars(stopped, dates=ingest_quotes(stopped, quotes_df(spark)).touched_dates)
+    for table in ("bars_1m", "bars_15m"):
+        bars = [sorted(s.read(table).drop("created_at").collect()) for s in (whole, stopped)]
+        assert bars[0] and bars[0] == bars[1]
 
-    monkeypatch.setattr(ingest, "BROADCAST_ROW_LIMIT", 0)
-    store = fresh_store(spark, "test-replay-wide")
-    ingest_quotes(store, quotes_df(spark))
-    before = sorted(stored_tick_table(store).collect())
-    again = ingest_quotes(store, quotes_df(spark))
-    assert sorted(stored_tick_table(store).collect()) == before
-    assert {r.run_id: r.inserted for r in again.counts.collect()} == {1: 0, 2: 0, 3: 0}
+
+def test_partitioned_writes_leave_few_files_per_date(spark):
+    store = fresh_store(spark, "test-files")
+    ingest_quotes(store, quotes_df(spark).repartition(40))
+    ticks = store.read("ticks")
+    assert ticks.select(F.input_file_name()).distinct().count() == ticks.select("utc_date").distinct().count()
 
 
 def test_ingest_can_refuse_invalid_batches(spark):

@@ -118,7 +118,7 @@ def test_build_bars_rolls_up_the_stored_minutes(spark):
 def test_windowed_stream_bars_agree_with_batch_bars(spark):
     root = data_dir(SCALE)
     out = streams.stream_windowed_bars_job(spark, root)
-    batch = feed.bars_1m_job(spark, root)
+    batch = feed.bars_1m_of(spark, root)
     one = out.where("bar_minutes = 1").drop("bar_minutes", "source_bar_count")
     assert one.count() > 0
     assert one.join(batch, list(batch.columns), "left_anti").count() == 0

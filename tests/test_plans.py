@@ -15,7 +15,7 @@ def plan_of(df):
 
 def test_batch_reports_stay_in_the_jvm(spark):
     root = data_dir("sf0.001")
-    for job in (feed.quality_summary_job, feed.bars_15m_job, feed.tuned_gaps_job,
+    for job in (feed.quality_summary_job, feed.bars_at_width_job, feed.tuned_gaps_job,
                 feed.daily_quality_summary_job, feed.load_bar_effects_job):
         plan = plan_of(job(spark, root))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan

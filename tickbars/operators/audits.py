@@ -6,16 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.rules import broken_rules
+from tickbars.operators.quality import normalized_symbol
 
 SEVERITIES = ["info", "warning", "error"]
 
 
 def _parsed(details: Column) -> Column:
-    return F.try_parse_json(details)
+    """The JSON value of a text, or null if anything but white space surrounds one value.
+
+    The parser stops after the first value, so the text is also parsed inside a list and an
+    object: what follows the value then breaks one of them.
+    """
+    whole = (F.try_parse_json(F.concat(F.lit("["), details, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), details, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(details))
+
+
+def _allow_repeated_keys(df: DataFrame) -> None:
+    """Repeated keys are valid JSON; the session's parser refuses them by default."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def audit_violations(audits: DataFrame) -> DataFrame:
     """Audit rows with the rules they break: severity, issue_count, details."""
+    _allow_repeated_keys(audits)
     rules = [
         ("severity", ~F.coalesce(F.col("severity").isin(SEVERITIES), F.lit(False))),
         ("issue_count", F.col("issue_count") < 0),
@@ -37,9 +51,10 @@ def audit_search(audits: DataFrame, severity: str | None = "error", run_id: int
     A symbol search matches only details that parse as a JSON object whose
     ``symbol`` key holds exactly that string.
     """
+    _allow_repeated_keys(audits)
     out = audits
     if severity is not None:
-        out = out.where(F.lower(F.trim(F.col("severity"))) == F.lit(severity.strip().lower()))
+        out = out.where(normalized_symbol("severity") == F.lit(severity.strip().lower()))
     if run_id is not None:
         out = out.where(F.col("run_id") == F.lit(run_id))
     if symbol is not None:

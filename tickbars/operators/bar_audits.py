@@ -73,9 +73,12 @@ def incomplete_windows(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
     spans = (per_window.select("symbol", "_w", F.lag("_w").over(order).alias("_prev"))
              .where(F.col("_prev").isNotNull()
                     & (micros("_w") - micros("_prev") > F.lit(width))))
-    empty = (spans.select("symbol", F.explode(F.sequence(F.col("_prev") + win_step,
-                                                         F.col("_w") - win_step, win_step))
-                          .alias("bucket_ts"))
+    # A silence is listed by day first, so no array holds more than a day of windows.
+    first, last, day = F.col("_prev") + win_step, F.col("_w") - win_step, F.expr("INTERVAL 1 DAY")
+    days = spans.select("symbol", first.alias("_first"), last.alias("_last"), F.explode(
+        F.sequence(F.date_trunc("day", first), F.date_trunc("day", last), day)).alias("_day"))
+    empty = (days.select("symbol", F.explode(F.sequence(
+        F.greatest("_first", "_day"), F.least("_last", F.col("_day") + day - win_step), win_step)).alias("bucket_ts"))
              .select("symbol", "bucket_ts", F.lit(0).alias("bar_count"),
                      all_minutes(F.col("bucket_ts")).alias("missing_minutes")))
     return partial.unionByName(empty)
@@ -94,3 +97,21 @@ def bar_coverage(bars: DataFrame) -> DataFrame:
             .withColumn("coverage", (F.col("minutes_with_bars") / F.col("span_minutes")).cast("double"))
             .select("symbol", "day", "first_bar_ts", "last_bar_ts", "minutes_with_bars",
                     "span_minutes", "coverage"))
+
+
+def bar_reconciliation(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Published bars that differ from the rebuilt bar of their symbol and minute, or have none.
+
+    ``differing_columns`` names the columns whose values differ, a null being equal to a
+    null only. Repeated published keys are compared one by one.
+    """
+    values = ["open", "high", "low", "close", "tick_count", "avg_spread", "run_id"]
+    theirs = rebuilt.select("symbol", "bucket_ts", F.lit(True).alias("_has"),
+                            *[F.col(c).alias(f"rebuilt_{c}") for c in values])
+    has = F.col("_has").isNotNull()
+    differing = F.concat(*[F.when(has & ~F.col(c).eqNullSafe(F.col(f"rebuilt_{c}")), F.array(F.lit(c)))
+                           .otherwise(F.array().cast("array<string>")) for c in values])
+    return (published.join(theirs, ["symbol", "bucket_ts"], "left")
+            .select("symbol", "bucket_ts", "created_at", has.alias("has_rebuilt_bar"),
+                    differing.alias("differing_columns"), *[f"rebuilt_{c}" for c in values])
+            .where(~F.col("has_rebuilt_bar") | (F.size("differing_columns") > 0)))

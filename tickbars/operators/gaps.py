@@ -141,11 +141,10 @@ def tuned_gaps(rows: DataFrame, rules: DataFrame, sources: DataFrame,
     lies in its session; the most specific rule wins, else ``default_threshold``.
 
     Rules are fixed-size, so they are expanded to minutes and each specificity
-    level becomes a broadcast equi-join; no row is paired with every rule.
+    level becomes an equi-join; no row is paired with every rule. Where rules of one
+    level overlap, the shorter threshold holds.
     Candidates shorter than the smallest threshold anywhere are dropped first.
     """
-    from tickbars.operators.joins import broadcast_if_bounded
-
     smallest = rules.agg(F.min("threshold_seconds")).first()[0]
     floor_s = min(default_threshold, smallest) if smallest is not None else default_threshold
     prev = previous_tick(rows.select("symbol", "ts", "seq", "run_id"), slice_minutes)
@@ -163,9 +162,9 @@ def tuned_gaps(rows: DataFrame, rules: DataFrame, sources: DataFrame,
         ("_t_any", [], F.col("symbol").isNull() & F.col("source_name").isNull()),
     ]
     for name, keys, which in levels:
-        lookup = minutes.where(which).select(*keys, "_minute",
-                                             F.col("threshold_seconds").alias(name))
-        cand = cand.join(broadcast_if_bounded(lookup), keys + ["_minute"], "left")
+        lookup = minutes.where(which).groupBy(*keys, "_minute").agg(
+            F.min("threshold_seconds").alias(name))
+        cand = cand.join(lookup, keys + ["_minute"], "left")
     threshold = F.coalesce("_t_both", "_t_sym", "_t_src", "_t_any", F.lit(float(default_threshold)))
     return (cand.withColumn("threshold_seconds", threshold)
             .where(exceeds("ts", "previous_ts", F.col("threshold_seconds")))

@@ -22,7 +22,6 @@ from tickbars.operators.gaps import (
     slice_window,
     with_slice,
 )
-from tickbars.operators.joins import broadcast_if_bounded
 from tickbars.operators.ticks import is_bad_quote, tick_violations
 
 
@@ -209,7 +208,7 @@ def spread_spikes(ticks: DataFrame, factor=5) -> DataFrame:
     daily = t.groupBy("symbol", "_day").agg(F.sum("spread").alias("_total"),
                                             F.count("spread").alias("_n"))
     return (t.join(daily, ["symbol", "_day"])
-            .where(F.col("spread") * F.col("_n") > f * F.col("_total"))
+            .where(F.col("spread") * F.col("_n").cast("decimal(12,0)") > f * F.col("_total"))
             .select("seq", "symbol", "ts", "spread",
                     exact_mean_double(F.col("_total"), F.col("_n")).alias("day_avg_spread")))
 
@@ -261,7 +260,7 @@ def quality_by_run(quotes: DataFrame, current: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_bad"), n).otherwise(0)).alias("bad"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
         F.min("_min_ts").alias("min_ts"), F.max("_max_ts").alias("max_ts"))
-    sources = broadcast_if_bounded(current.select("run_id", "source_name"))
+    sources = current.select("run_id", "source_name")
     return (per_run.join(sources, "run_id", "left")
             .select("run_id", "source_name", "rows", "invalid", "missing_price", "bad",
                     "repeated_rows", "min_ts", "max_ts"))
@@ -317,16 +316,16 @@ def quality_gate(figures: DataFrame, limits: DataFrame) -> DataFrame:
     """Per symbol: whether duplicate groups, bad rows and gaps are within its limits.
 
     A symbol's limits are the row naming it, else the default row with a NULL
-    symbol. The limits table is small and fixed, so it is broadcast after a size
-    check; the single default row is read once and applied as literals.
+    symbol. The limits table is small and fixed, and adaptive
+    execution picks its join; the single default row is read once and applied as literals.
     """
     defaults = limits.where(F.col("symbol").isNull()).limit(2).collect()
     if len(defaults) > 1:
         raise ValueError("quality limits hold more than one default row")
-    named = broadcast_if_bounded(
-        limits.where(F.col("symbol").isNotNull())
-        .select("symbol", *[F.col(c).alias("_l_" + c) for c in
-                            ("limit_id", "max_duplicate_groups", "max_bad_ticks", "max_gaps")]))
+    # Of several limits for one symbol the one with the lowest id holds.
+    named = (limits.where(F.col("symbol").isNotNull()).groupBy("symbol")
+             .agg(*[F.min_by(c, "limit_id").alias("_l_" + c) for c in
+                    ("limit_id", "max_duplicate_groups", "max_bad_ticks", "max_gaps")]))
     d = defaults[0] if defaults else None
 
     def pick(c):

@@ -46,11 +46,6 @@ def validate_ticks_job(spark, root):
     return T.validate_ticks(quotes_of(spark, root))
 
 
-def quarantine_ticks_report(spark, root):
-    """The invalid quote rows and their reasons, as the quarantine receives them."""
-    return T.quarantine_ticks(quotes_of(spark, root))
-
-
 def dedup_ticks_job(spark, root):
     """First arrival of each valid identity within each load."""
     return T.dedup_ticks(quotes_of(spark, root))
@@ -71,16 +66,6 @@ def late_ticks_job(spark, root):
 
 # --- bars ---------------------------------------------------------------------------
 
-def bars_1m_job(spark, root):
-    """1-minute bars of the stored ticks."""
-    return bars_1m_of(spark, root)
-
-
-def bars_15m_job(spark, root):
-    """15-minute bars rolled up from the 1-minute bars."""
-    return B.bars_15m(bars_1m_of(spark, root))
-
-
 def bars_at_width_job(spark, root, width_minutes: int = 5):
     """Bars of any width dividing a day, rolled up from the 1-minute bars."""
     return B.rollup_bars(bars_1m_of(spark, root), width_minutes)
@@ -96,6 +81,12 @@ def bar_mismatches_job(spark, root):
     return bar_mismatches(read_table(spark, root, "minute_bars"), bars_1m_of(spark, root))
 
 
+def bar_reconciliation_job(spark, root):
+    """Published 1-minute bars that differ from the bars rebuilt from all ticks."""
+    from tickbars.operators.bar_audits import bar_reconciliation
+    return bar_reconciliation(read_table(spark, root, "published_bars"), bars_1m_of(spark, root))
+
+
 # --- feed audits --------------------------------------------------------------------
 
 def tick_stats_job(spark, root):

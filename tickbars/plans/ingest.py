@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.timebins import utc_date
-from tickbars.operators.joins import BROADCAST_ROW_LIMIT
+from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time, utc_date
 from tickbars.operators.loads import _valid_from
 from tickbars.operators.ticks import first_arrivals, tick_violations, with_mid_spread
 from tickbars.schemas import DATE_COL, IDENTITY, TICK_COLUMNS
@@ -27,43 +26,31 @@ class InvalidQuotesError(ValueError):
 
 @dataclass
 class IngestOutcome:
-    """What one ingest did.
+    """What one ingest did. All three tables are staged before the ticks are written.
 
-    ``inserted`` is staged. ``counts`` is computed from the batch and the staged
-    rows only, neither of which a later write changes, so it stays lazy.
+    ``valid`` and ``touched_dates`` cover every valid quote of the batch, stored before or
+    not: bars built from them are complete even if an earlier load of the batch stopped
+    after it had stored its ticks.
     """
 
     counts: DataFrame  # run_id, received, inserted, duplicate, invalid, rejected
     inserted: DataFrame  # the ticks appended, with utc_date
-    touched_dates: list  # UTC dates holding new ticks
+    valid: DataFrame  # symbol and minute of every valid quote of the batch
+    touched_dates: list  # UTC dates of those minutes
 
 
 def new_ticks(store: QuoteStore, batch: DataFrame) -> DataFrame:
     """Valid first arrivals of ``batch`` whose identity the store does not hold.
 
-    Only the stored dates the batch touches are read. When the batch touches
-    at most ``BROADCAST_ROW_LIMIT`` (symbol, date) pairs, as a load of a few
-    symbols does, the stored rows are first narrowed to those pairs by a
-    broadcast semi-join, so other symbols' ticks of the same dates never reach
-    the shuffle. The narrowing is exact: a stored tick with the identity of a
-    batch row has its symbol and date. The anti-join then runs on identity
-    columns, which carry no NULLs among valid quotes. A store with no ticks
-    yet needs neither the dates nor the join.
+    Only the stored dates the batch touches are read. The anti-join runs on identity
+    columns, which carry no NULLs among valid quotes. A store with no ticks yet needs
+    neither the dates nor the join.
     """
-    valid = tick_violations(batch).transform(_valid_from)
-    first = first_arrivals(valid)
-    if not store.holds("ticks"):
-        return with_mid_spread(first)
-    pairs = (batch.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-             .select("symbol", utc_date("ts").alias(DATE_COL)).distinct())
-    found = pairs.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(found) <= BROADCAST_ROW_LIMIT:
-        dates = sorted({r[DATE_COL] for r in found})
-        held = (store.read("ticks", dates=dates)
-                .join(F.broadcast(pairs), ["symbol", DATE_COL], "left_semi"))
-    else:
+    first = first_arrivals(tick_violations(batch).transform(_valid_from))
+    if store.holds("ticks"):
         held = store.read("ticks", dates=store.touched_dates(batch, "ts"))
-    return with_mid_spread(first.join(held.select(*IDENTITY), IDENTITY, "left_anti"))
+        first = first.join(held.select(*IDENTITY), IDENTITY, "left_anti")
+    return with_mid_spread(first)
 
 
 def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quarantine",
@@ -106,14 +93,20 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
               .withColumn("duplicate", F.col("received") - F.col("invalid") - F.col("inserted"))
               .withColumn("rejected", F.col("duplicate") + F.col("invalid"))
               .select("run_id", "received", "inserted", "duplicate", "invalid", "rejected"))
-    dates = store.touched_dates(fresh, "ts")
+    counts = store.stage(counts, "counts")
+    valid = store.stage(v.where("is_valid").select(
+        "symbol", floor_time("ts", MICROS_PER_MINUTE).alias("minute")).distinct(), "touched")
 
     if on_invalid == "quarantine":
         bad = (v.where(~F.col("is_valid"))
                .withColumn(DATE_COL, utc_date("ts")))
+        if store.holds("quarantine_ticks"):
+            # A batch that is loaded again adds no row twice.
+            bad = store.stage(bad.join(store.read("quarantine_ticks").select("seq"), "seq", "left_anti"), "invalid")
         store.append("quarantine_ticks", bad)
     store.append("ticks", fresh)
-    return IngestOutcome(counts=counts, inserted=fresh, touched_dates=dates)
+    return IngestOutcome(counts=counts, inserted=fresh, valid=valid,
+                         touched_dates=store.touched_dates(valid, "minute"))
 
 
 def stored_tick_table(store: QuoteStore) -> DataFrame:

@@ -61,4 +61,4 @@ def duplicate_bars_job(spark, root):
 
 
 def run_durations_job(spark, root):
-    return R.run_durations(current_runs_job(spark, root))
+    return R.run_durations(R.trusted_runs(current_runs_job(spark, root)))

@@ -75,11 +75,15 @@ def load_and_build(store: QuoteStore, staged: DataFrame, source_name: str, symbo
                    on_invalid: str = "quarantine") -> dict[str, int]:
     """Open a load, ingest ``staged`` under it, close it and build both bar widths.
 
-    The load is marked failed when any staged row was invalid. Returns the row
+    The load is marked failed when any staged row was invalid or the ingest stopped. Returns the row
     counts of the four tables.
     """
     run_id = start_run(store, source_name, symbol)
-    outcome = ingest_quotes(store, staged, on_invalid=on_invalid, run_id=run_id)
+    try:
+        outcome = ingest_quotes(store, staged, on_invalid=on_invalid, run_id=run_id)
+    except Exception:
+        finish_run(store, run_id, 0, 0, status="failed")
+        raise
     c = outcome.counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x)
                              for x in ("received", "inserted", "invalid")]).first()
     finish_run(store, run_id, c["received"], c["inserted"], c["received"] - c["inserted"],

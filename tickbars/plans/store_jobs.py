@@ -97,6 +97,20 @@ def upsert_bars_1m_job(spark, root):
     return _upsert_into_stored(spark, root, "minute_bars", "bars_1m", new)
 
 
+def bars_1m_job(spark, root):
+    """Upsert the feed's 1-minute bars into a table partitioned by UTC date; returns the table."""
+    store = fresh_store(spark, "bars-1m")
+    upsert_bars(store, "bars_1m", bars_1m(stored_ticks(read_table(spark, root, "quotes"))))
+    return store.read("bars_1m").drop("created_at", DATE_COL)
+
+
+def bars_15m_job(spark, root):
+    """Upsert the feed's 15-minute bars into a table partitioned by UTC date; returns the table."""
+    store = fresh_store(spark, "bars-15m")
+    upsert_bars(store, "bars_15m", bars_15m(bars_1m(stored_ticks(read_table(spark, root, "quotes")))))
+    return store.read("bars_15m").drop("created_at", DATE_COL)
+
+
 def upsert_bars_15m_job(spark, root):
     """The stored 15-minute table after merging the 15-minute bars built from the feed."""
     new = bars_15m(bars_1m(stored_ticks(read_table(spark, root, "quotes"))))

@@ -126,6 +126,7 @@ INPUT_TABLES = {
     "quotes": QUOTES,
     "feed_runs": FEED_RUNS,
     "minute_bars": BARS_1M,
+    "published_bars": BARS_1M,
     "quarter_bars": BARS_15M,
     "audit_log": AUDIT_LOG,
     "component_log": COMPONENT_LOG,

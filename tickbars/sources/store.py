@@ -89,10 +89,12 @@ class QuoteStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; partitioned tables get new files in the dates they touch."""
-        w = self._conform(name, df).write.mode("append")
+        """Append rows; partitioned tables get few new files in the dates they touch."""
+        rows = self._conform(name, df)
         if STORE_TABLES[name][1]:
-            w = w.partitionBy(DATE_COL)
+            w = rows.hint("rebalance", F.col(DATE_COL)).write.mode("append").partitionBy(DATE_COL)
+        else:
+            w = rows.write.mode("append")
         w.parquet(self.path(name))
 
     def overwrite_dates(self, name: str, df: DataFrame) -> None:
@@ -102,7 +104,7 @@ class QuoteStore:
         """
         if not STORE_TABLES[name][1]:
             raise ValueError(f"{name} is not partitioned by date")
-        (self._conform(name, df).write.mode("overwrite")
+        (self._conform(name, df).hint("rebalance", F.col(DATE_COL)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(DATE_COL).parquet(self.path(name)))
 

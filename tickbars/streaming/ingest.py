@@ -2,7 +2,7 @@
 
 Each micro-batch runs the batch ingest: identities already stored are skipped,
 so a batch replayed after a failure adds nothing, and the stream checkpoint
-records which files were consumed. Bars touched by a batch's new ticks are
+records which files were consumed. Bars of a batch's valid quotes are
 rebuilt from all stored ticks of their minutes and upserted.
 """
 
@@ -18,8 +18,8 @@ from tickbars.plans.ingest import ingest_quotes
 from tickbars.sources.store import QuoteStore
 
 
-def refresh_touched_bars(store: QuoteStore, inserted: DataFrame, dates: list) -> None:
-    """Rebuild the 1-minute and 15-minute bars that newly stored ticks fall into.
+def refresh_touched_bars(store: QuoteStore, valid: DataFrame, dates: list) -> None:
+    """Rebuild the 1-minute and 15-minute bars of the symbol-minutes in ``valid``.
 
     Only the touched dates are read, and only the touched symbol-minutes (and
     their quarter-hours) are rebuilt, each from all stored ticks in it.
@@ -27,7 +27,7 @@ def refresh_touched_bars(store: QuoteStore, inserted: DataFrame, dates: list) ->
     if not dates:
         return
     minute = floor_time("ts", MICROS_PER_MINUTE)
-    touched = inserted.select("symbol", minute.alias("_m")).distinct()
+    touched = valid.select("symbol", F.col("minute").alias("_m"))
     ticks = (store.read("ticks", dates=dates).withColumn("_m", minute)
              .join(touched, ["symbol", "_m"], "left_semi").drop("_m"))
     upsert_bars(store, "bars_1m", bars_1m(ticks), dates=dates)
@@ -50,7 +50,7 @@ def stream_ingest(store: QuoteStore, quotes: DataFrame, checkpoint: str,
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         outcome = ingest_quotes(store, batch)
         if maintain_bars:
-            refresh_touched_bars(store, outcome.inserted, outcome.touched_dates)
+            refresh_touched_bars(store, outcome.valid, outcome.touched_dates)
 
     return (quotes.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint)
