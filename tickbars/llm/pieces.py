@@ -32,6 +32,8 @@ REMEMBERED, TEXTS = 400_000, 250
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = 1 << 21
+# Most substrings are no pieces; a table of so many bits rules nearly all of them out.
+_SIEVE_BITS = 20
 
 
 class PieceTable:
@@ -70,6 +72,8 @@ class PieceTable:
         keys = mix(self.hash[plain])
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain)[order]
+        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self.sieve[self._slots(self.hash[plain])] = True
 
     @property
     def library(self):
@@ -104,11 +108,18 @@ class PieceTable:
                 reached.append(i)
         return reached
 
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * _BASE >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these substring hashes, or -1."""
-        keys = mix(hashes)
+        out = np.full(len(hashes), -1)
+        rows = np.flatnonzero(self.sieve[self._slots(hashes)])
+        keys = mix(hashes[rows])
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.ids[at], -1)
+        out[rows] = np.where(self.keys[at] == keys, self.ids[at], -1)
+        return out
 
     @cached_property
     def _powers(self) -> np.ndarray:
@@ -202,13 +213,14 @@ class PieceTable:
         while at.any():
             ids.append(np.where(at > 0, piece[at, columns], -1))
             at = start[at, columns]
-        table = np.array(ids[::-1]).T
-        return [self._spell(word, row[row >= 0]) for word, row in zip(words, table)]
+        table = np.array(ids[::-1], np.int32).T
+        first = (table < 0).sum(axis=1).tolist()
+        strange = (table == nothing).any(axis=1).tolist()
+        return [self._spell(word, row[at:]) if odd else row[at:]
+                for word, row, at, odd in zip(words, table, first, strange)]
 
     def _spell(self, word: str, ids: np.ndarray) -> np.ndarray:
         """Replace characters without a piece by their bytes, or runs of them by the unknown id."""
-        if not (ids == len(self.text)).any():
-            return ids.astype(np.int32)
         out, at = [], 0
         for i in ids.tolist():
             size = 1 if i == len(self.text) else int(self.size[i])

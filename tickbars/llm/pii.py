@@ -135,7 +135,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """
     spans = F.col("personal_data")
     base = F.filter(spans, lambda s: s["kind"] < BASE_KINDS)
-    counts = [F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind.name}")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind.name}")
               for i, kind in enumerate(KINDS[:BASE_KINDS])]
     return find_personal_data(docs.select("doc_id", "text")).select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"),
