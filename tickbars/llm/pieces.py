@@ -27,8 +27,8 @@ from tickbars.llm.tables import bound_batches
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Words whose pieces a worker remembers, and texts that it encodes at once.
-REMEMBERED, TEXTS = 400_000, 250
+# Words whose pieces a worker remembers.
+REMEMBERED = 400_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = 1 << 21
@@ -285,13 +285,12 @@ def encode_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.iloc[at:at + TEXTS]
-                ids = encoder.encode([t or "" for t in part["text"]])
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "ids": [i if t is not None else None for i, t in zip(ids, part["text"])],
-                    "n_ids": [len(i) for i in ids],
-                    "restored": [shared.value.decode(i) == (t or "") for i, t in zip(ids, part["text"])]})
+            # The more words advance together, the less each one costs.
+            ids = encoder.encode([t or "" for t in batch["text"]])
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "ids": [i if t is not None else None for i, t in zip(ids, batch["text"])],
+                "n_ids": [len(i) for i in ids],
+                "restored": [shared.value.decode(i) == (t or "") for i, t in zip(ids, batch["text"])]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
         encode, "doc_id long, ids array<int>, n_ids int, restored boolean")
