@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_fixture import LATE_ROW, EDGE_ROWS, quotes_df
+from tests.synthetic import synthetic_ticks
 from tickbars.operators.bars import bars_1m, bars_15m
 from tickbars.operators.ticks import stored_ticks
 from tickbars.plans.build import build_bars, upsert_bars
 from tickbars.plans.ingest import InvalidQuotesError, ingest_quotes, stored_tick_table
 from tickbars.plans.store_jobs import close_runs, fresh_store, open_runs
 from tickbars.schemas import BAR_1M_COLUMNS
-from tickbars.sources.synthetic import synthetic_ticks
 
 
 def test_generator_counts_rows(spark):

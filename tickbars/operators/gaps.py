@@ -46,10 +46,14 @@ def slice_bounds(sliced: DataFrame) -> DataFrame:
     The aggregate is partial per task and holds one row per symbol-slice, so the
     window over it is small whatever the skew of the rows.
     """
-    per_slice = sliced.groupBy("symbol", "_slice").agg(
-        F.min("ts").alias("slice_first"), F.max("ts").alias("slice_last"))
+    return linked_slices(sliced.groupBy("symbol", "_slice").agg(
+        F.min("ts").alias("slice_first"), F.max("ts").alias("slice_last")))
+
+
+def linked_slices(slices: DataFrame) -> DataFrame:
+    """Add ``prev_last``, the last time of the symbol's previous slice, to one row per slice."""
     w = Window.partitionBy("symbol").orderBy("_slice")
-    return per_slice.withColumn("prev_last", F.lag("slice_last").over(w))
+    return slices.withColumn("prev_last", F.lag("slice_last").over(w))
 
 
 def exceeds(later: Column | str, earlier: Column | str, threshold_seconds) -> Column:

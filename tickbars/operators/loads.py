@@ -81,8 +81,3 @@ def load_bar_effects(quotes: DataFrame) -> DataFrame:
                     F.coalesce("ticks_inserted", _zero()).alias("ticks_inserted"),
                     F.coalesce("bars_inserted", _zero()).alias("bars_inserted"),
                     F.coalesce("bars_updated", _zero()).alias("bars_updated")))
-
-
-def stored_with_prices(quotes: DataFrame) -> DataFrame:
-    """Stored ticks of ``quotes`` with mid and spread, from a single validation pass."""
-    return with_mid_spread(first_arrivals(tick_violations(quotes).transform(_valid_from)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.prices import exact_mean_double
-from tickbars.functions.timebins import micros, utc_date
+from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time, micros, utc_date
 from tickbars.operators.gaps import (
     DEFAULT_SLICE_MINUTES,
     DEFAULT_THRESHOLD_SECONDS,
@@ -67,6 +67,23 @@ def bad_tick_counts(rows: DataFrame) -> DataFrame:
             .where(F.col("bad_tick_count") > 0))
 
 
+def marked_rows(sliced: DataFrame, threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS) -> DataFrame:
+    """Rows with the time before them in their slice (``_prev_ts``), whether a gap ends at them
+    (``_gap``), and whether they are the second row of a duplicate group (``_dup_start``)."""
+    w = slice_window("ts", "bid", "ask", "seq")
+    p = {c: F.lag(c, 1).over(w) for c in ("ts", "bid", "ask")}
+    pp = {c: F.lag(c, 2).over(w) for c in ("ts", "bid", "ask")}
+    same_prev = ((F.col("ts") == p["ts"]) & F.col("bid").eqNullSafe(p["bid"])
+                 & F.col("ask").eqNullSafe(p["ask"]))
+    prev_same_prev2 = ((p["ts"] == pp["ts"]) & p["bid"].eqNullSafe(pp["bid"])
+                       & p["ask"].eqNullSafe(pp["ask"]))
+    return (sliced.withColumn("_prev_ts", p["ts"])
+            .withColumn("_dup_start", F.coalesce(same_prev, F.lit(False))
+                        & ~F.coalesce(prev_same_prev2, F.lit(False)))
+            .withColumn("_gap", F.col("_prev_ts").isNotNull()
+                        & exceeds("ts", "_prev_ts", threshold_seconds)))
+
+
 def quality_figures(rows: DataFrame, by_day: bool = False,
                     threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS,
                     slice_minutes: int = DEFAULT_SLICE_MINUTES) -> DataFrame:
@@ -80,18 +97,7 @@ def quality_figures(rows: DataFrame, by_day: bool = False,
     counted on the date of their closing row.
     """
     s = with_slice(rows.select("symbol", "ts", "seq", "bid", "ask"), slice_minutes)
-    w = slice_window("ts", "bid", "ask", "seq")
-    p = {c: F.lag(c, 1).over(w) for c in ("ts", "bid", "ask")}
-    pp = {c: F.lag(c, 2).over(w) for c in ("ts", "bid", "ask")}
-    same_prev = ((F.col("ts") == p["ts"]) & F.col("bid").eqNullSafe(p["bid"])
-                 & F.col("ask").eqNullSafe(p["ask"]))
-    prev_same_prev2 = ((p["ts"] == pp["ts"]) & p["bid"].eqNullSafe(pp["bid"])
-                       & p["ask"].eqNullSafe(pp["ask"]))
-    windowed = (s.withColumn("_prev_ts", p["ts"])
-                .withColumn("_dup_start", F.coalesce(same_prev, F.lit(False))
-                            & ~F.coalesce(prev_same_prev2, F.lit(False)))
-                .withColumn("_gap", F.col("_prev_ts").isNotNull()
-                            & exceeds("ts", "_prev_ts", threshold_seconds)))
+    windowed = marked_rows(s, threshold_seconds)
     keys = ["symbol"]
     if by_day:
         windowed = windowed.withColumn("day", utc_date("ts"))
@@ -130,15 +136,30 @@ QUALITY_COLUMNS = ["symbol", "tick_count", "first_tick_ts", "last_tick_ts", "min
                    "gap_count_over_60s", "max_gap_seconds"]
 
 
-def quality_summary(rows: DataFrame, bars_1m: DataFrame, bars_15m: DataFrame,
+def built_bar_counts(rows: DataFrame) -> DataFrame:
+    """Per symbol, how many 1-minute and 15-minute bars its conformed ``rows`` build.
+
+    A minute or quarter-hour has a bar exactly when it holds a valid quote, so the bars
+    themselves are not built.
+    """
+    valid = rows.where((F.col("bid") > 0) & (F.col("ask") >= F.col("bid")))
+    minutes = valid.groupBy("symbol", floor_time("ts", MICROS_PER_MINUTE).alias("_m")).agg(F.count(F.lit(1)).alias("_rows"))
+    quarters = (minutes.groupBy("symbol", floor_time("_m", 15 * MICROS_PER_MINUTE).alias("_q"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return quarters.groupBy("symbol").agg(F.sum("_n").alias("bars_1m_count"),
+                                          F.count(F.lit(1)).alias("bars_15m_count"))
+
+
+def quality_summary(rows: DataFrame, counts: DataFrame,
                     threshold_seconds: float = DEFAULT_THRESHOLD_SECONDS,
                     ordered: bool = False) -> DataFrame:
-    """One data-quality row per symbol of ``rows``, with its bar counts; missing figures are 0.
+    """One data-quality row per symbol of ``rows``; missing figures are 0.
 
-    With ``ordered`` the rows are sorted by symbol (binary order).
+    ``counts`` holds ``bars_1m_count`` and ``bars_15m_count`` per symbol, from
+    ``built_bar_counts`` or, for stored bars, ``bar_counts``. With ``ordered`` the rows are
+    sorted by symbol (binary order).
     """
     figures = quality_figures(rows, threshold_seconds=threshold_seconds)
-    counts = bar_counts(bars_1m, bars_15m)
     zero = F.lit(0).cast("bigint")
     out = (figures.join(counts, "symbol", "left")
            .select(*QUALITY_COLUMNS,

@@ -49,12 +49,12 @@ def upsert_bars(store: QuoteStore, name: str, new_bars: DataFrame,
                       .withColumn(DATE_COL, utc_date("bucket_ts")), "new-bars")
     if dates is None:
         dates = store.touched_dates(new, "bucket_ts")
-    stored = store.read(name, dates=dates)
-    written = (store.stage(written_bars(new.drop("created_at", DATE_COL), stored), "written")
-               if report else None)
-    kept = stored.join(new.select(*BAR_KEY), BAR_KEY, "left_anti")
-    merged = store.stage(kept.unionByName(new), "merged")
-    store.overwrite_dates(name, merged)
+    written = None
+    if report:
+        store.finish_merges(name)
+        written = store.stage(written_bars(new.drop("created_at", DATE_COL),
+                                           store.read(name, dates=dates)), "written")
+    store.merge(name, new, BAR_KEY, dates)
     return written
 
 

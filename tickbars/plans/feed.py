@@ -13,7 +13,6 @@ from tickbars.operators import loads as L
 from tickbars.operators import quality as Q
 from tickbars.operators import ticks as T
 from tickbars.operators.ledger import current_runs
-from tickbars.schemas import TICK_COLUMNS
 from tickbars.sources.tables import read_table
 
 
@@ -123,8 +122,8 @@ def gap_stats_job(spark, root, threshold_seconds: float = 60.0):
 
 def quality_summary_job(spark, root):
     """Per-symbol quality row, with counts of the bars built from the feed."""
-    minute = bars_1m_of(spark, root)
-    return Q.quality_summary(conformed_of(spark, root), minute, B.bars_15m(minute))
+    rows = conformed_of(spark, root)
+    return Q.quality_summary(rows, Q.built_bar_counts(rows))
 
 
 def daily_quality_summary_job(spark, root):
@@ -184,11 +183,6 @@ def load_bar_effects_job(spark, root):
     return L.load_bar_effects(quotes_of(spark, root))
 
 
-def stored_ticks_job(spark, root):
-    """The stored tick table of a full load, without writing it."""
-    return stored_ticks_of(spark, root).select(*TICK_COLUMNS)
-
-
 def bar_coverage_job(spark, root):
     """How much of each symbol's active day has 1-minute bars."""
     from tickbars.operators.bar_audits import bar_coverage

@@ -70,6 +70,35 @@ BARS_15M = T.StructType([
 ROLLUP_COLUMNS = ["symbol", "bucket_ts", "open", "high", "low", "close",
                   "source_bar_count", "tick_count", "avg_spread", "run_id"]
 
+# Quotes a stream has delivered, with the micro-batch that brought them.
+STREAMED_QUOTES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("bid", PRICE),
+    T.StructField("ask", PRICE),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# Audit figures of one symbol in one slice of time.
+QUOTE_SLICES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("_slice", T.LongType()),
+    T.StructField("tick_count", T.LongType()),
+    T.StructField("slice_first", T.TimestampType()),
+    T.StructField("slice_last", T.TimestampType()),
+    T.StructField("min_bid", PRICE),
+    T.StructField("max_ask", PRICE),
+    T.StructField("spread_total", T.DecimalType(29, 8)),
+    T.StructField("spread_count", T.LongType()),
+    T.StructField("duplicate_identity_groups", T.LongType()),
+    T.StructField("bad_tick_count", T.LongType()),
+    T.StructField("gaps", T.ArrayType(T.StructType([
+        T.StructField("previous_ts", T.TimestampType()),
+        T.StructField("current_ts", T.TimestampType()),
+    ]))),
+])
+
 FEED_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("version", T.IntegerType()),

@@ -11,8 +11,12 @@ from tickbars.functions.timebins import utc_date
 from tickbars.schemas import DATE_COL
 
 
+# Rows of one file at most; a quote row takes about 40 bytes in Parquet.
+MAX_FILE_ROWS = 10_000_000
+
+
 def clustered_write(df: DataFrame, path: str, time_col: str = "ts",
-                    partitions: int | None = None) -> None:
+                    max_file_rows: int = MAX_FILE_ROWS) -> None:
     """Write ``df`` partitioned by UTC date, each file holding a range of (symbol, time).
 
     Range partitioning on ``(date, symbol, time)`` samples the keys, so a symbol
@@ -20,12 +24,10 @@ def clustered_write(df: DataFrame, path: str, time_col: str = "ts",
     rather than one, and every file's min/max statistics cover a narrow range
     that Parquet row-group skipping can use.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn(DATE_COL, utc_date(time_col)) if DATE_COL not in df.columns else df
-    (out.repartitionByRange(n, DATE_COL, "symbol", time_col)
+    (out.repartitionByRange(DATE_COL, "symbol", time_col)
      .sortWithinPartitions(DATE_COL, "symbol", time_col)
-     .write.mode("overwrite").partitionBy(DATE_COL).parquet(path))
+     .write.option("maxRecordsPerFile", max_file_rows).mode("overwrite").partitionBy(DATE_COL).parquet(path))
 
 
 def _dates_between(start: datetime, end: datetime) -> list:

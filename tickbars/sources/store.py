@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbars.schemas import AUDIT_LOG, BARS_15M, BARS_1M, DATE_COL, FEED_RUNS, QUOTES, TICKS
+from tickbars.schemas import (
+    AUDIT_LOG,
+    BARS_15M,
+    BARS_1M,
+    DATE_COL,
+    FEED_RUNS,
+    QUOTE_SLICES,
+    QUOTES,
+    STREAMED_QUOTES,
+    TICKS,
+)
 from tickbars.session import ensure_utc
 
 
@@ -29,16 +39,18 @@ def _with_violations(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("violations", T.ArrayType(T.StringType()))])
 
 
-# Stored tables: schema, and whether the table is partitioned by UTC date.
-STORE_TABLES: dict[str, tuple[T.StructType, bool]] = {
-    "ticks": (_with_date(TICKS), True),
-    "bars_1m": (_with_date(BARS_1M), True),
-    "bars_15m": (_with_date(BARS_15M), True),
-    "ingestion_runs": (FEED_RUNS, False),
-    "audits": (AUDIT_LOG, False),
-    "quarantine_ticks": (_with_date(_with_violations(QUOTES)), True),
-    "quarantine_bars_1m": (_with_date(_with_violations(BARS_1M)), True),
-    "quarantine_bars_15m": (_with_date(_with_violations(BARS_15M)), True),
+# Stored tables: schema and partition columns.
+STORE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
+    "ticks": (_with_date(TICKS), [DATE_COL]),
+    "bars_1m": (_with_date(BARS_1M), [DATE_COL]),
+    "bars_15m": (_with_date(BARS_15M), [DATE_COL]),
+    "ingestion_runs": (FEED_RUNS, []),
+    "audits": (AUDIT_LOG, []),
+    "quarantine_ticks": (_with_date(_with_violations(QUOTES)), [DATE_COL]),
+    "quarantine_bars_1m": (_with_date(_with_violations(BARS_1M)), [DATE_COL]),
+    "quarantine_bars_15m": (_with_date(_with_violations(BARS_15M)), [DATE_COL]),
+    "streamed_quotes": (_with_date(STREAMED_QUOTES), [DATE_COL, "batch_id"]),
+    "quote_slices": (_with_date(QUOTE_SLICES), [DATE_COL]),
 }
 
 
@@ -90,23 +102,63 @@ class QuoteStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; partitioned tables get few new files in the dates they touch."""
-        rows = self._conform(name, df)
-        if STORE_TABLES[name][1]:
-            w = rows.hint("rebalance", F.col(DATE_COL)).write.mode("append").partitionBy(DATE_COL)
-        else:
-            w = rows.write.mode("append")
-        w.parquet(self.path(name))
+        self._writer(name, df, "append").parquet(self.path(name))
 
-    def overwrite_dates(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the date partitions present in ``df``; other dates keep their files.
+    def _writer(self, name: str, df: DataFrame, mode: str):
+        rows, keys = self._conform(name, df), STORE_TABLES[name][1]
+        if not keys:
+            return rows.write.mode(mode)
+        return rows.hint("rebalance", *[F.col(k) for k in keys]).write.mode(mode).partitionBy(*keys)
 
-        ``df`` must not be computed from this table (stage it first).
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``; others keep their files.
+
+        ``df`` must not be computed from this table; see ``merge``.
         """
         if not STORE_TABLES[name][1]:
-            raise ValueError(f"{name} is not partitioned by date")
-        (self._conform(name, df).hint("rebalance", F.col(DATE_COL)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DATE_COL).parquet(self.path(name)))
+            raise ValueError(f"{name} is not partitioned")
+        (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(self.path(name)))
+
+    def merge(self, name: str, new: DataFrame, keys: list[str], dates: list) -> None:
+        """Replace the stored rows that share ``keys`` with ``new``, and insert the rest of it.
+
+        ``dates`` holds every UTC date of ``new``. The merged dates are staged and noted as
+        pending before they replace the stored ones, so ``finish_merges`` can complete a
+        merge that stopped while files were being replaced.
+        """
+        self.finish_merges(name)
+        kept = self.read(name, dates=dates).join(new.select(*keys), keys, "left_anti")
+        label = f"merged-{uuid.uuid4().hex[:12]}"
+        self._conform(name, kept.unionByName(new)).write.parquet(f"{self.root}/_staging/{label}")
+        self._note(name, label, "pending")
+        self._replace_by_staged(name, label)
+
+    def finish_merges(self, name: str) -> None:
+        """Complete the merge into ``name`` that an earlier job left half written, if any."""
+        notes = self._notes(name)
+        for label in sorted(x[:-len(".pending")] for x in notes if x.endswith(".pending")):
+            if f"{label}.done" not in notes:
+                self._replace_by_staged(name, label)
+
+    def _replace_by_staged(self, name: str, label: str) -> None:
+        staged = self.spark.read.schema(self.schema(name)).parquet(f"{self.root}/_staging/{label}")
+        self.overwrite_partitions(name, staged)
+        self._note(name, label, "done")
+
+    def _merge_folder(self, name: str):
+        """The Hadoop file system and folder of the notes on merges into ``name``."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_merges/{name}")
+        return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+
+    def _notes(self, name: str) -> set[str]:
+        fs, folder = self._merge_folder(name)
+        return {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+    def _note(self, name: str, label: str, state: str) -> None:
+        fs, folder = self._merge_folder(name)
+        fs.create(folder.suffix(f"/{label}.{state}")).close()
 
     def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:
         """Write ``df`` below ``_staging`` and read it back, fixing its rows."""

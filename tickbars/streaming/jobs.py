@@ -1,9 +1,9 @@
 """Stream jobs over the quote table of a root folder.
 
-Each job treats ``<root>/quotes.parquet`` as the stream's files, runs its
-queries until every available file is consumed, and returns the resulting
-table. Stores and stream checkpoints live below the shared folder, so a
-restarted job resumes from its checkpoint without losing or doubling rows.
+Each job treats ``<root>/quotes.parquet`` as the stream, runs until every available file is
+consumed, and returns the resulting table. With ``store_root`` a job keeps its tables and stream
+checkpoint in that folder: the next call on it goes on where the last one stopped, without losing
+or doubling rows. Without it, each call fills a new store below the shared folder.
 """
 
 from __future__ import annotations
@@ -14,44 +14,49 @@ from pyspark.sql import functions as F
 from tickbars.plans.ingest import stored_tick_table
 from tickbars.plans.store_jobs import fresh_store
 from tickbars.schemas import BAR_1M_COLUMNS
-from tickbars.streaming.gaps import current_gaps, gap_changes
+from tickbars.sources.store import QuoteStore
+from tickbars.streaming.audits import stream_audits, streamed_gaps, streamed_quality
 from tickbars.streaming.ingest import stream_ingest, watermarked_bars
-from tickbars.streaming.quality import start_quality_streams, stream_quality_summary
 from tickbars.streaming.sources import quote_stream
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
-    return quote_stream(spark, root, file_glob="quotes.parquet")
+    return quote_stream(spark, f"{root}/quotes.parquet")
 
 
-def stream_ingest_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+def _store(spark: SparkSession, label: str, store_root: str | None) -> QuoteStore:
+    return QuoteStore(spark, store_root) if store_root else fresh_store(spark, label)
+
+
+def stream_ingest_quotes_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Ingest the quote stream into a tick store; returns the stored ticks."""
-    store = fresh_store(spark, "stream-ingest")
-    stream_ingest(store, _source(spark, root), f"{store.root}/_cp/ingest").awaitTermination()
+    store = _store(spark, "stream-ingest", store_root)
+    stream_ingest(store, _source(spark, root), f"{store.root}/_checkpoints/ticks").awaitTermination()
     return stored_tick_table(store)
 
 
-def stream_bars_1m_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_bars_1m_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Ingest the quote stream and keep both bar tables in step; returns 1-minute bars."""
-    store = fresh_store(spark, "stream-bars")
-    stream_ingest(store, _source(spark, root), f"{store.root}/_cp/bars",
+    store = _store(spark, "stream-bars", store_root)
+    stream_ingest(store, _source(spark, root), f"{store.root}/_checkpoints/bars",
                   maintain_bars=True).awaitTermination()
     return store.read("bars_1m").select(*BAR_1M_COLUMNS)
 
 
-def stream_windowed_bars_job(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
+def stream_windowed_bars_job(spark: SparkSession, root: str, delay: str = "10 minutes",
+                             store_root: str | None = None) -> DataFrame:
     """1-minute and chained 15-minute bars emitted under a watermark.
 
     Returns both widths with a ``bar_minutes`` column; windows still open
     when the stream ends are not emitted.
     """
-    store = fresh_store(spark, "stream-windowed")
+    store = _store(spark, "stream-windowed", store_root)
     one, fifteen = watermarked_bars(_source(spark, root), delay)
     queries = []
     for width, df in ((1, one), (15, fifteen)):
         queries.append(df.writeStream.format("parquet").outputMode("append")
                        .option("path", f"{store.root}/windowed_{width}")
-                       .option("checkpointLocation", f"{store.root}/_cp/windowed_{width}")
+                       .option("checkpointLocation", f"{store.root}/_checkpoints/windowed_{width}")
                        .trigger(availableNow=True).start())
     for q in queries:
         q.awaitTermination()
@@ -64,23 +69,15 @@ def stream_windowed_bars_job(spark: SparkSession, root: str, delay: str = "10 mi
             .unionByName(fifteen_out.select(F.lit(15).alias("bar_minutes"), *cols)))
 
 
-def stream_tick_gaps_job(spark: SparkSession, root: str) -> DataFrame:
-    """Gaps over 60 s maintained from the quote stream in per-symbol state."""
-    store = fresh_store(spark, "stream-gaps")
-    path = f"{store.root}/gap_changes"
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(path)
+def stream_tick_gaps_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Gaps over 60 s of the quote stream, those that late quotes close left out."""
+    store = _store(spark, "stream-audits", store_root)
+    stream_audits(store, _source(spark, root), f"{store.root}/_checkpoints/audits").awaitTermination()
+    return streamed_gaps(store)
 
-    (gap_changes(_source(spark, root)).writeStream.outputMode("update").foreachBatch(on_batch)
-     .option("checkpointLocation", f"{store.root}/_cp/gaps").trigger(availableNow=True)
-     .start().awaitTermination())
-    return current_gaps(spark.read.parquet(path))
 
-
-def stream_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per-symbol quality figures maintained from the quote stream."""
-    store = fresh_store(spark, "stream-quality")
-    for q in start_quality_streams(_source(spark, root), store.root):
-        q.awaitTermination()
-    return stream_quality_summary(spark, store.root)
+def stream_quality_summary_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Per-symbol quality figures of the quote stream."""
+    store = _store(spark, "stream-audits", store_root)
+    stream_audits(store, _source(spark, root), f"{store.root}/_checkpoints/audits").awaitTermination()
+    return streamed_quality(store)
