@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -32,8 +34,11 @@ REMEMBERED = 400_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = 1 << 21
-# Most substrings are no pieces; a table of so many bits rules nearly all of them out.
-_SIEVE_BITS = 20
+# The leading bits of a key lead to its place among the sorted keys; most substrings find none.
+_SLOT_BITS = 20
+_SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
+# What a substring is that is no piece: the beginning of one, or not even that.
+_BEGINNING, _NO_PIECE = -1, -2
 
 
 class PieceTable:
@@ -64,16 +69,21 @@ class PieceTable:
         self.size = np.zeros(len(self.text) + 1, np.int64)
         for i in plain:
             self.size[i] = len(self.text[i])
+        found: dict[int, int] = {}
         for i in plain:
             h = 0
             for c in self.text[i]:
                 h = (h * int(_BASE) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF
-            self.hash[i] = h
-        keys = mix(self.hash[plain])
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(plain)[order]
-        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self.sieve[self._slots(self.hash[plain])] = True
+                found.setdefault(h, _BEGINNING)
+            self.hash[i], found[h] = h, i
+        hashes = np.array(list(found), np.uint64)
+        order = np.argsort(hashes * _BASE)
+        self.keys = np.append((hashes * _BASE)[order], np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.ids = np.append(np.array(list(found.values()))[order], _NO_PIECE)
+        slots, first, shared = np.unique(self.keys[:-1] >> _SLOT_SHIFT, return_index=True, return_counts=True)
+        self.first = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self.first[slots.astype(np.int64)] = first
+        self.most_in_slot = int(shared.max())
 
     @property
     def library(self):
@@ -81,6 +91,11 @@ class PieceTable:
 
         return SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """An encoder that all tasks of one Python worker share, with the words it remembers."""
+        return Encoder(self)
+
     def _derive(self, plain: list[int]) -> list[int]:
         """For every piece the two pieces that merge into it last, and when.
 
@@ -108,17 +123,16 @@ class PieceTable:
                 reached.append(i)
         return reached
 
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes * _BASE >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)
-
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Ids of the pieces with these substring hashes, or -1."""
-        out = np.full(len(hashes), -1)
-        rows = np.flatnonzero(self.sieve[self._slots(hashes)])
-        keys = mix(hashes[rows])
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        out[rows] = np.where(self.keys[at] == keys, self.ids[at], -1)
+        """Ids of the pieces with these substring hashes, ``_BEGINNING`` or ``_NO_PIECE``."""
+        keys = hashes * _BASE
+        at = self.first[(keys >> _SLOT_SHIFT).astype(np.int64)]
+        rows = np.flatnonzero(at >= 0)
+        keys, at = keys[rows], at[rows]
+        for _ in range(self.most_in_slot - 1):
+            at += self.keys[at] < keys
+        out = np.full(len(hashes), _NO_PIECE)
+        out[rows] = np.where(self.keys[at] == keys, self.ids[at], _NO_PIECE)
         return out
 
     @cached_property
@@ -155,7 +169,7 @@ class PieceTable:
             x, y = a[open_pairs], b[open_pairs]
             joint_size = self.size[x] + self.size[y]
             fits = (joint_size <= self.longest) & (self.size[x] > 0) & (self.size[y] > 0)
-            joint = np.where(fits, self.find(self.hash[x] * self._powers[np.where(fits, self.size[y], 0)] + self.hash[y]), -1)
+            joint = np.where(fits, self.find(self.hash[x] * self._powers[np.where(fits, self.size[y], 0)] + self.hash[y]), _NO_PIECE)
             rank = np.where(joint >= 0, self.rank[joint], np.inf)
             # Of equal merges the left one comes first.
             merged = (joint >= 0) & (rank < a_end[open_pairs]) & (rank <= b_end[open_pairs])
@@ -185,31 +199,39 @@ class PieceTable:
         return out
 
     def _split_equal(self, words: list[str], length: int) -> list[np.ndarray]:
-        count, nothing = len(words), len(self.text)
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(count, length)
+        size, nothing = len(words), len(self.text)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(size, length)
         chars = chars.T.astype(np.uint64) + np.uint64(1)
-        best = np.full((length + 1, count), -np.inf)
+        best = np.full((length + 1, size), -np.inf)
         best[0] = 0
-        piece, start = np.full((length + 1, count), nothing), np.zeros((length + 1, count), np.int64)
-        unknown_score = self.scores.min() - 10
-        hashes = np.zeros((length, count), np.uint64)
-        for end in range(1, length + 1):
-            for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                hashes[begin] = hashes[begin] * _BASE + chars[end - 1]
-                found = self.find(hashes[begin])
-                if begin == end - 1:
-                    found = np.where(found < 0, nothing, found)
-                rows = np.flatnonzero((found >= 0) & (best[begin] > -np.inf))
-                if self.by_rank and begin and len(rows):
-                    rows = rows[self.may_follow(piece[begin][rows], found[rows])]
+        piece, start = np.full((length + 1, size), nothing), np.zeros((length + 1, size), np.int64)
+        scores = np.append(self.scores, self.scores.min() - 10)
+        for begin in range(length):
+            # Substrings grow to the right for as long as a piece begins with them.
+            rows = np.flatnonzero(best[begin] > -np.inf)
+            hashes = np.zeros(len(rows), np.uint64)
+            for end in range(begin + 1, min(length, begin + self.longest) + 1):
+                hashes = hashes * _BASE + chars[end - 1][rows]
+                found = self.find(hashes)
+                hits = found >= 0
+                if end == begin + 1:
+                    # A character without a piece stands for itself.
+                    ids, ends = np.where(hits, found, nothing), rows
+                else:
+                    ids, ends = found[hits], rows[hits]
+                if self.by_rank and begin and len(ends):
+                    apart = self.may_follow(piece[begin][ends], ids)
+                    ids, ends = ids[apart], ends[apart]
+                total = best[begin][ends] + scores[ids]
+                better = total >= best[end][ends]
+                ends = ends[better]
+                best[end][ends], piece[end][ends], start[end][ends] = total[better], ids[better], begin
+                alive = found > _NO_PIECE
+                rows, hashes = rows[alive], hashes[alive]
                 if not len(rows):
-                    continue
-                total = best[begin][rows] + np.append(self.scores, unknown_score)[found[rows]]
-                better = total > best[end][rows]
-                rows = rows[better]
-                best[end][rows], piece[end][rows], start[end][rows] = total[better], found[rows], begin
+                    break
         # Walk back from the end of every word.
-        ids, at, columns = [], np.full(count, length), np.arange(count)
+        ids, at, columns = [], np.full(size, length), np.arange(size)
         while at.any():
             ids.append(np.where(at > 0, piece[at, columns], -1))
             at = start[at, columns]
@@ -249,15 +271,19 @@ class Encoder:
     """Encodes batches of texts; remembers the pieces of words it has met."""
 
     def __init__(self, table: PieceTable):
-        self.table, self.library, self.words, self.pieces = table, table.library, {}, []
+        self.table, self.library = table, table.library
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = defaultdict(count().__next__)  # numbered as they come
+        self.pieces: list[np.ndarray] = []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) > REMEMBERED:
-            self.words, self.pieces = {}, []
-        known, words = self.words, []
-        for text in texts:
-            words.append([known.setdefault(w, len(known)) for w in WORD.findall(self.library.normalize(text))])
-        new = list(known)[len(self.pieces):]
+            self._forget()
+        number = self.words.__getitem__
+        words = [list(map(number, WORD.findall(self.library.normalize(text)))) for text in texts]
+        new = list(islice(self.words, len(self.pieces), None))
         if new:
             self.pieces.extend(self.table.split_words(new))
         pieces, none = self.pieces, np.zeros(0, np.int32)
@@ -283,7 +309,7 @@ def encode_pieces(docs: DataFrame, table: PieceTable) -> DataFrame:
     shared = spark.sparkContext.broadcast(table)  # its size is the vocabulary's
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             # The more words advance together, the less each one costs.
             ids = encoder.encode([t or "" for t in batch["text"]])
