@@ -16,7 +16,7 @@ from tickbars.operators import ledger as R
 from tickbars.operators import quality as Q
 from tickbars.operators.bars import bars_1m, bars_15m, validate_bars
 from tickbars.operators.gaps import gap_stats
-from tickbars.operators.ticks import conformed_rows, stored_ticks
+from tickbars.operators.ticks import conformed_rows, stored_ticks, tick_violations
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
 from tickbars.plans.ingest import ingest_quotes, new_ticks, stored_tick_table
 from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, TICK_COLUMNS, TICKS
@@ -232,6 +232,34 @@ def finish_runs_job(spark, root):
                        "rows_rejected", "finished_at")
 
 
+def strict_load(store: QuoteStore, quotes: DataFrame) -> DataFrame:
+    """Ingest every load whole or not at all.
+
+    A load with an invalid quote is refused before anything is stored, so its quotes do not
+    stand in the way of other loads that sent the same ones. Every load is closed in the ledger
+    as completed or failed, and both bar widths are built from the accepted loads. Returns one
+    row per load with its counters and the ``seq`` of its first invalid quote.
+    """
+    invalid = ~F.col("is_valid")
+    loads = store.stage(tick_violations(quotes).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(invalid).alias("invalid"),
+        F.min(F.when(invalid, F.col("seq"))).alias("first_invalid_seq")), "checked-loads")
+    open_runs(store, quotes)
+    refused = loads.where("invalid > 0").select("run_id")
+    outcome = ingest_quotes(store, quotes.join(refused, "run_id", "left_anti"))
+    build_bars(store, dates=outcome.touched_dates)
+    inserted = outcome.counts.select("run_id", "inserted")
+    closed = close_runs(store, loads.join(inserted, "run_id", "left").withColumn(
+        "inserted", F.coalesce("inserted", F.lit(0).cast("bigint"))))
+    return (closed.select("run_id", "status", "rows_received", "rows_inserted", "rows_rejected")
+            .join(loads.select("run_id", "first_invalid_seq"), "run_id"))
+
+
+def strict_load_job(spark, root):
+    """Load the feed into an empty store, refusing every load that holds an invalid quote."""
+    return strict_load(fresh_store(spark, "strict"), read_table(spark, root, "quotes"))
+
+
 def end_to_end_load_job(spark, root):
     """Open runs, ingest the feed, close runs and build both bar widths into an
     empty store; returns each table's row count."""
