@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tickbars.functions.timebins import utc_date
+from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time, utc_date
 from tickbars.operators import audits as A
 from tickbars.operators import ledger as R
 from tickbars.operators import quality as Q
@@ -260,6 +260,43 @@ def strict_load_job(spark, root):
     return strict_load(fresh_store(spark, "strict"), read_table(spark, root, "quotes"))
 
 
+def recover_loads(store: QuoteStore, quotes: DataFrame) -> DataFrame:
+    """Load again every load that the ledger shows as failed or still running.
+
+    Quotes that the store holds are skipped, invalid ones go to quarantine, the bars of the
+    loads' minutes are rebuilt and each load is closed as completed. Returns one row per such
+    load with its counters and the number of 1-minute bars it touched.
+    """
+    pending = store.stage(R.current_runs(store.read("ingestion_runs"))
+                          .where(F.col("status").isin("failed", "running"))
+                          .select("run_id", F.col("status").alias("previous_status")), "pending")
+    again = quotes.join(pending, "run_id", "left_semi")
+    minutes = (tick_violations(again).where("is_valid")
+               .groupBy("run_id", "symbol", floor_time("ts", MICROS_PER_MINUTE).alias("_m"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("run_id").agg(F.count(F.lit(1)).alias("bars_rebuilt")))
+    outcome = ingest_quotes(store, again)
+    build_bars(store, dates=outcome.touched_dates)
+    # Invalid quotes are dealt with by the quarantine, so they do not fail the load again.
+    counts = (pending.join(outcome.counts.select("run_id", "received", "inserted"), "run_id", "left")
+              .na.fill(0, ["received", "inserted"]).withColumn("invalid", F.lit(0)))
+    closed = close_runs(store, counts)
+    return (closed.select("run_id", "version", "status", "rows_received", "rows_inserted", "rows_rejected")
+            .join(pending, "run_id").join(minutes, "run_id", "left").na.fill(0, ["bars_rebuilt"])
+            .select("run_id", "previous_status", "version", "status", "rows_received",
+                    "rows_inserted", "rows_rejected", "bars_rebuilt"))
+
+
+def recover_loads_job(spark, root):
+    """Fill a store with the loads that the ledger does not show as pending, then recover the rest."""
+    store = _store_with_ledger(spark, root, "recover")
+    quotes = read_table(spark, root, "quotes")
+    pending = (R.current_runs(store.read("ingestion_runs"))
+               .where(F.col("status").isin("failed", "running")).select("run_id"))
+    build_bars(store, dates=ingest_quotes(store, quotes.join(pending, "run_id", "left_anti")).touched_dates)
+    return recover_loads(store, quotes)
+
+
 def end_to_end_load_job(spark, root):
     """Open runs, ingest the feed, close runs and build both bar widths into an
     empty store; returns each table's row count."""
