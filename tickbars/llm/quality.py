@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.hashing import mix, segment_hashes
+from tickbars.llm.hashing import segment_hashes
 from tickbars.llm.labelled import labelled_sample
 from tickbars.llm.tables import bound_batches
 
