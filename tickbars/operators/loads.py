@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time
-from tickbars.operators.ticks import first_arrivals, tick_violations, with_mid_spread
+from tickbars.operators.ticks import first_arrivals, tick_violations
 from tickbars.schemas import IDENTITY
 
 def _zero():
