@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_lines, keep_one_of_each
 from tests.conftest import data_dir
 from tickbars.llm.chunk_dedup import drop_repeated_passages
 from tickbars.llm.hashing import normal_words
@@ -131,6 +132,14 @@ def test_repeated_runs_of_lines_go_and_single_lines_stay(spark):
     assert rows[1].text == f"{d}\n{d}" and rows[3].text == a
 
 
+def test_copies_of_many_lines_leave_one_document(spark):
+    copied = "\n".join(" ".join(words(i, 30)) for i in range(4))
+    docs = documents(spark, [copied, " ".join(words(9, 40)), copied, copied + "\n \n", None])
+    for stage in (cut_repeated_lines, keep_one_of_each):
+        docs = stage(spark, docs, "")
+    assert sorted(r.doc_id for r in docs.collect()) == [0, 1, 4]
+
+
 def test_classifiers_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
