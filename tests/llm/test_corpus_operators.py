@@ -132,6 +132,14 @@ def test_repeated_runs_of_lines_go_and_single_lines_stay(spark):
     assert rows[1].text == f"{d}\n{d}" and rows[3].text == a
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    a, b, c, d, e = (" ".join(words(i, 55)) for i in range(5))
+    half, rest = " ".join(words(7, 15)), " ".join(words(8, 15))
+    texts = ["\n".join([a, b, c, half, rest, "end"]), "\n".join([d, b, e]), "\n".join(["x", half, rest, "y"]), a, "漢字" * 40, "漢字" * 40]
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: f"{d}\n{e}", 2: "x\ny", 3: "", 4: texts[4], 5: ""}
+
+
 def test_copies_of_many_lines_leave_one_document(spark):
     copied = "\n".join(" ".join(words(i, 30)) for i in range(4))
     docs = documents(spark, [copied, " ".join(words(9, 40)), copied, copied + "\n \n", None])

@@ -1,4 +1,4 @@
-"""Repeated passages of lines, found by winnowing, with SQL functions only."""
+"""Repeated passages of lines, found by hashes of lines and line pairs, with SQL functions only."""
 
 from __future__ import annotations
 
@@ -7,73 +7,72 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.tables import written
 
-# Runs shorter than GRAM lines are never removed. Every repeated run of GRAM + WINDOW - 1
-# lines holds a fingerprint.
-GRAM, WINDOW = 2, 2
+# A line of so many characters or bytes is a passage of its own. Any line of over 50 words is
+# that long; bytes count for scripts that write a word in one or two characters.
+LONG_CHARS, LONG_BYTES = 100, 200
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, places, lines``: the places and hashes of each text's lines that are not blank."""
+def _is_long(line: Column) -> Column:
+    return (F.length(line) >= LONG_CHARS) | (F.octet_length(line) >= LONG_BYTES)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, lines``: place, hash and length class of each text's lines that are not blank."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("place"), F.trim(line).alias("line")))
-    lines = F.filter(lines, lambda x: F.length(x["line"]) > 0)
-    return docs.where(F.instr("text", "\n") > 0).select("doc_id", lines.alias("kept")).where(
-        F.size("kept") >= GRAM).select(
-        "doc_id", F.transform("kept", lambda x: x["place"]).alias("places"),
-        F.transform("kept", lambda x: F.xxhash64(x["line"])).alias("lines"))
+    lines = F.transform(F.filter(lines, lambda x: F.length(x["line"]) > 0), lambda x: F.struct(
+        x["place"].alias("place"), F.xxhash64(x["line"]).alias("hash"), _is_long(x["line"]).alias("long")))
+    return docs.where((F.instr("text", "\n") > 0) | _is_long(F.col("text"))).select("doc_id", lines.alias("lines"))
+
 
+def _passages(lines: Column) -> Column:
+    """``print, place, before``: every long line, and every pair of lines that follow each other.
+
+    ``place`` is that of the last line, and ``before`` that of a pair's first.
+    """
+    def at(i: Column) -> Column:
+        line, last = F.get(lines, i), F.get(lines, i - 1)
 
-def _fingerprints(lines: Column, gram: int, window: int) -> Column:
-    """``at, print`` of the smallest gram hash in each window; windows that agree give one."""
-    grams = F.transform(F.sequence(F.lit(1), F.size(lines) - (gram - 1)),
-                        lambda i: F.struct(F.xxhash64(F.slice(lines, i, F.lit(gram))).alias("print"), i.alias("at")))
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(grams) - (window - 1), F.lit(1))),
-        lambda i: F.array_min(F.slice(grams, i, F.lit(window)))))
+        def passage(hashed: Column, before: Column) -> Column:
+            return F.struct(hashed.alias("print"), line["place"].alias("place"), before.alias("before"))
 
+        pair = F.when(last.isNotNull(), passage(F.xxhash64(last["hash"], line["hash"]), last["place"]))
+        return F.array(F.when(line["long"], passage(line["hash"], F.lit(None).cast("int"))), pair)
 
-def repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    places = F.when(F.size(lines) > 0, F.sequence(F.lit(0), F.size(lines) - 1))
+    return F.filter(F.flatten(F.transform(places, at)), lambda p: p.isNotNull())
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, removed``: places, from 0, of the lines that repeat an earlier passage.
 
-    Texts count in order of ``doc_id``. Hashes of ``gram`` consecutive lines are winnowed: the
-    smallest of each ``window`` is a fingerprint. Each later fingerprint is matched with its
-    first appearance, and the match grows both ways while lines are equal. Matches are listed
-    by the offset between the two texts, never as pairs of all texts that share a passage.
+    Texts count in order of ``doc_id``. A passage is a long line or two lines that follow each
+    other, so longer runs are found pair by pair. Each is matched with its first appearance
+    only, and each match is a row of its own, however often a text repeats itself.
     """
-    numbered = written(_numbered_lines(docs), "lines")
-    prints = written(numbered.select("doc_id", F.explode(_fingerprints(F.col("lines"), gram, window)).alias("p"))
-                     .select("doc_id", "p.at", "p.print"), "fingerprints")
-    first = (prints.groupBy("print").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-             .where("n > 1").select("print", F.col("first.doc_id").alias("source"), F.col("first.at").alias("source_at")))
-    matches = (prints.join(first, "print")
-               .where((F.col("doc_id") != F.col("source")) | (F.col("at") != F.col("source_at")))
-               .select("doc_id", "source", (F.col("source_at") - F.col("at")).alias("shift")).distinct())
-    both = (matches.join(numbered, "doc_id")
-            .join(numbered.select(F.col("doc_id").alias("source"), F.col("lines").alias("theirs")), "source"))
-    equal = F.transform("lines", lambda line, i: (
-        (i + F.col("shift") >= 0) & line.eqNullSafe(F.get("theirs", (i + F.col("shift")).cast("int")))))
-    # A line goes if it lies in a run of at least `gram` equal lines.
-    both = both.withColumn("equal", equal).withColumn("runs", F.aggregate(
-        F.sequence(F.lit(0), F.size("equal") - gram), F.array().cast("array<int>"),
-        lambda found, i: F.when(F.forall(F.slice("equal", i + 1, F.lit(gram)), lambda e: e),
-                                F.concat(found, F.sequence(i, i + gram - 1))).otherwise(found)))
-    return both.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(
-        F.transform("runs", lambda i: F.get("places", i))))).alias("removed"))
-
-
-def drop_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    prints = written(_lines(docs).select("doc_id", F.explode(_passages(F.col("lines"))).alias("p"))
+                     .select("doc_id", "p.*"), "passages")
+    first = (prints.groupBy("print")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
+             .where("n > 1").select("print", "first"))
+    repeated = prints.join(first, "print").where(F.struct("doc_id", "place") != F.col("first"))
+    # collect_set leaves out the null places of single lines.
+    return (repeated.select("doc_id", F.explode(F.array("place", "before")).alias("place"))
+            .groupBy("doc_id").agg(F.collect_set("place").alias("removed")))
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later repeats of passages cut from ``text``, and ``removed_lines`` counted.
 
     The first appearance of every passage stays. Lines are compared without surrounding
-    blanks; blank lines are neither compared nor removed. Single repeated lines stay.
-    Null, empty and one-line texts are unchanged. Rows must not repeat a ``doc_id``. A column
-    named ``removed_lines`` is replaced, others are kept; an empty table gives no rows.
+    blanks; blank lines are neither compared nor removed. Short lines that repeat alone stay.
+    Null and empty texts are unchanged. Rows must not repeat a ``doc_id``. A column named ``removed_lines`` is
+    replaced, others are kept; an empty table gives no rows.
     """
-    found = repeated_lines(docs, gram, window)
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    return (docs.drop("removed_lines").join(found, "doc_id", "left")
+    return (docs.drop("removed_lines").join(repeated_lines(docs), "doc_id", "left")
             .withColumn("text", text)
             .withColumn("removed_lines", F.coalesce(F.size("removed"), F.lit(0)))
             .select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines"))
