@@ -140,6 +140,12 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert rows == {0: texts[0], 1: f"{d}\n{e}", 2: "x\ny", 3: "", 4: texts[4], 5: ""}
 
 
+def test_a_text_of_equal_lines_costs_no_more_than_its_lines(spark):
+    texts = ["\n".join(["top", *["-"] * 20_000, "end"]), "\n".join(["-"] * 20_000), "\n".join(["a long line " * 20] * 9)]
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: "top\n-\n-\nend", 1: "", 2: "a long line " * 20}
+
+
 def test_copies_of_many_lines_leave_one_document(spark):
     copied = "\n".join(" ".join(words(i, 30)) for i in range(4))
     docs = documents(spark, [copied, " ".join(words(9, 40)), copied, copied + "\n \n", None])

@@ -27,16 +27,21 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _passages(lines: Column) -> Column:
     """``print, place, before``: every long line, and every pair of lines that follow each other.
 
-    ``place`` is that of the last line, and ``before`` that of a pair's first.
+    ``place`` is that of the last line, and ``before`` that of a pair's first. A line that
+    only goes on a run of equal lines repeats its own text: it has a null ``print``.
     """
     def at(i: Column) -> Column:
-        line, last = F.get(lines, i), F.get(lines, i - 1)
+        line, last, second_last = F.get(lines, i), F.get(lines, i - 1), F.get(lines, i - 2)
+        same = F.coalesce(line["hash"] == last["hash"], F.lit(False))
+        run = same & (line["long"] | F.coalesce(last["hash"] == second_last["hash"], F.lit(False)))
+        none = F.lit(None).cast("int")
 
         def passage(hashed: Column, before: Column) -> Column:
             return F.struct(hashed.alias("print"), line["place"].alias("place"), before.alias("before"))
 
         pair = F.when(last.isNotNull(), passage(F.xxhash64(last["hash"], line["hash"]), last["place"]))
-        return F.array(F.when(line["long"], passage(line["hash"], F.lit(None).cast("int"))), pair)
+        return F.when(run, F.array(passage(F.lit(None).cast("long"), none))).otherwise(
+            F.array(F.when(line["long"], passage(line["hash"], none)), pair))
 
     places = F.when(F.size(lines) > 0, F.sequence(F.lit(0), F.size(lines) - 1))
     return F.filter(F.flatten(F.transform(places, at)), lambda p: p.isNotNull())
@@ -51,10 +56,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     prints = written(_lines(docs).select("doc_id", F.explode(_passages(F.col("lines"))).alias("p"))
                      .select("doc_id", "p.*"), "passages")
-    first = (prints.groupBy("print")
+    first = (prints.where("print is not null").groupBy("print")
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
              .where("n > 1").select("print", "first"))
-    repeated = prints.join(first, "print").where(F.struct("doc_id", "place") != F.col("first"))
+    later = prints.join(first, "print").where(F.struct("doc_id", "place") != F.col("first"))
+    repeated = later.select("doc_id", "place", "before").unionByName(
+        prints.where("print is null").select("doc_id", "place", "before"))
     # collect_set leaves out the null places of single lines.
     return (repeated.select("doc_id", F.explode(F.array("place", "before")).alias("place"))
             .groupBy("doc_id").agg(F.collect_set("place").alias("removed")))
@@ -65,13 +72,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     The first appearance of every passage stays. Lines are compared without surrounding
     blanks; blank lines are neither compared nor removed. Short lines that repeat alone stay.
-    Null and empty texts are unchanged. Rows must not repeat a ``doc_id``. A column named ``removed_lines`` is
+    Of equal lines in a row, one long line or two short ones stay. Null and empty texts are
+    unchanged. Rows must not repeat a ``doc_id``. A column named ``removed_lines`` is
     replaced, others are kept; an empty table gives no rows.
     """
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # As the variable of a lambda, the lines are split once for a text and not once for a line.
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+        F.get(F.transform(F.array(F.split("text", "\n")), left), F.lit(0)))
     return (docs.drop("removed_lines").join(repeated_lines(docs), "doc_id", "left")
             .withColumn("text", text)
             .withColumn("removed_lines", F.coalesce(F.size("removed"), F.lit(0)))
