@@ -168,6 +168,13 @@ def test_classifiers_on_held_out_labels(spark):
     assert counts[0, True] < 0.02 * counts[0, False]
 
 
+def test_without_labelled_documents_nothing_is_toxic(spark):
+    docs = documents(spark, ["some text", "other text", None])
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
+    for none in (labels.limit(0), labels.withColumn("doc_id", F.col("doc_id") + 100)):
+        assert [r.toxic for r in mark_toxic(docs, none).collect()] == [False] * 3
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     from sentencepiece import SentencePieceProcessor
 

@@ -107,7 +107,7 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: Sequenc
 
     Fitted on a sample of about ``sample_rows`` labelled documents. Spark counts the features;
     the driver receives the flags of the chosen features only. Null labels count as 0.
-    Without labelled documents every probability is one half.
+    Without labelled documents nothing speaks for a category, and every probability is almost 0.
     """
     bound_batches(docs.sparkSession)
     categories = list(categories)
@@ -143,8 +143,8 @@ def train_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: Sequenc
     schema = "doc_id long, " + ", ".join(f"`{c}` int" for c in categories) + ", flags binary"
     seen = sample.mapInPandas(flag, schema).toPandas().sort_values("doc_id")
     if not len(seen):
-        return ToxicityChain(categories, chain.features, [np.zeros(len(chain.features) + k + 1, np.float32)
-                                                          for k in range(len(categories))])
+        never = [np.append(np.zeros(len(chain.features) + k, np.float32), np.float32(-30)) for k in range(len(categories))]
+        return ToxicityChain(categories, chain.features, never)
     bits = np.frombuffer(b"".join(seen["flags"]), np.uint8).reshape(len(seen), -1)
     x = np.unpackbits(bits, axis=1, count=len(chain.features)).astype(np.float32)
     return fit_chain(x, seen[categories].to_numpy(np.float32), categories, chain.features)
