@@ -100,6 +100,24 @@ def test_a_repeated_passage_goes_wherever_it_stands(spark):
     assert rows[1].text.startswith(" ".join(words(3, 25)))
 
 
+def test_passages_go_whole_and_only_if_one_text_holds_them(spark):
+    r = random.Random(8)
+    chinese = "".join(chr(r.randint(0x4E00, 0x9000)) for _ in range(120))
+    short = [" ".join(words(20 + i, 7)) for i in range(60)]
+    texts = ["\n".join([w, " ".join(words(90 + i, 9))]) for i, w in enumerate(short)] + [" ".join(short), chinese, "前文" + chinese]
+    for i in range(40):
+        passage = " ".join(words(200 + i, 51))
+        texts += [f"begin{i} {passage} end{i}", f"other{i} {passage} tail{i}"]
+    texts.append("ha " * 3000)
+    rows = {r.doc_id: r for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    assert all(rows[i].text == texts[i] for i in range(62))
+    assert rows[62].text == "前文" and rows[62].first_seen_in == [61]
+    for i in range(40):
+        assert rows[63 + 2 * i].text == texts[63 + 2 * i]
+        assert rows[64 + 2 * i].text == f"other{i} tail{i}" and rows[64 + 2 * i].removed_words == 51
+    assert rows[143].text == "ha " * 12
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for group in range(12):

@@ -1,11 +1,13 @@
-"""Repeated passages in any place of a text, found by content-defined chunking.
+"""Repeated passages in any place of a text, found by winnowed anchors and grown in the texts.
 
-A gear hash rolls over the bytes of a text and cuts it where the hash meets a condition, so
-a passage is cut alike wherever it stands and whatever is inserted before it.
+A gear hash rolls over the bytes of a text. The smallest hash of each window is an anchor, so a
+passage has the same anchors wherever it stands and whatever is inserted before it. Anchors only
+propose matches: what goes is decided by comparing the texts themselves.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,114 +15,172 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.hashing import mix, segment_hashes
+from tickbars.llm.hashing import mix
 from tickbars.llm.tables import bound_batches, written
 
-# One word gap in 8 ends a chunk.
-CUT_BITS = 3
-# Where no word gap cuts for so many bytes, one character in 64 does.
-LONGEST_CHUNK = 2048
-# Runs of repeated chunks with fewer words stay.
+# An anchor stands for 64 bytes. Every repeated passage of 64 + WINDOW - 1 bytes holds one.
+WINDOW = 96
+# Repeated passages with fewer words stay.
 MIN_WORDS = 12
+# Characters of scripts without spaces between words; two count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
-_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_GEAR = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash at every byte: the sum of the gear values of the last 32 bytes, the
-    value ``k`` bytes back shifted by ``k`` bits. Sums over 2, 4, ... 32 bytes build it up."""
+    """The rolling hash at every byte: the sum of the gear values of the last 64 bytes, the
+    value ``k`` bytes back shifted by ``k`` bits. Sums over 2, 4, ... 64 bytes build it up."""
     h = _GEAR[data]
-    for span in (1, 2, 4, 8, 16):
-        h[span:] = h[span:] + (h[:-span] << np.uint32(span))
+    for span in (1, 2, 4, 8, 16, 32):
+        h[span:] = h[span:] + (h[:-span] << np.uint64(span))
     return h
 
 
-def chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text start; the first starts at 0."""
-    if not len(data):
-        return np.zeros(0, np.int64)
-    h = gear_hashes(data)
-    gap = (data == 32) | (data == 10)
-    cuts = np.flatnonzero(gap & (h >> np.uint32(32 - CUT_BITS) == 0)) + 1
-    edges = np.concatenate(([0], cuts, [len(data)]))
-    long = np.flatnonzero(np.diff(edges) > LONGEST_CHUNK)
-    if len(long):
-        # Only the start of a character may follow a cut.
-        any_cut = np.flatnonzero((h[:-1] >> np.uint32(26) == 0) & (data[1:] & 0xC0 != 0x80)) + 1
-        extra = [any_cut[(any_cut > edges[i]) & (any_cut < edges[i + 1])] for i in long]
-        edges = np.concatenate([edges, *extra])
-    return np.unique(edges[edges < len(data)])
+def _over_windows(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``WINDOW`` values in a row."""
+    span = 1
+    while span * 2 <= WINDOW:
+        x, span = pick(x[:-span], x[span:]), span * 2
+    rest = WINDOW - span
+    return pick(x[:-rest], x[rest:]) if rest else x
+
+
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the anchors of a text end, and their hashes.
+
+    Of equal anchors in a row, as in a text that stutters, the first two count.
+    """
+    # The low bits of a gear hash see few bytes, so they are mixed with the high ones.
+    h = mix(gear_hashes(data)[63:])
+    if len(h) < WINDOW:
+        at = np.flatnonzero(h == h.min())[:1] if len(h) else np.zeros(0, np.int64)
+    else:
+        edge = np.zeros(WINDOW - 1, np.uint64)
+        least = np.concatenate((edge, _over_windows(np.minimum, h), edge))
+        at = np.flatnonzero(_over_windows(np.maximum, least) == h)
+    same = h[at][1:] == h[at][:-1]
+    at = np.delete(at, np.flatnonzero(same[1:] & same[:-1]) + 2)
+    return at + 63, h[at]
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def _chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at:at + 500]
-            data = [_bytes(text) for text in part["text"]]
-            starts = [chunk_starts(d) for d in data]
+            found = [anchors(_bytes(text)) for text in part["text"]]
             yield pd.DataFrame({
-                "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(s) for s in starts]),
-                "start": np.concatenate(starts).astype(np.int32),
-                "digest": np.concatenate([segment_hashes(d, s) for d, s in zip(data, starts)]).view(np.int64)})
+                "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                "place": np.concatenate([f[0] for f in found]).astype(np.int32),
+                "print": np.concatenate([f[1] for f in found]).view(np.int64)})
+
+
+def count_words(data: bytes) -> int:
+    """Words between blanks, or pairs of characters in scripts that write no blanks, if more."""
+    words = len(data.split())
+    return words if data.isascii() else max(words, len(_UNSPACED.findall(data.decode("utf-8", "ignore"))) // 2)
+
 
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values ``a`` and ``b`` have in common from their start."""
+    size, done, step = min(len(a), len(b)), 0, 256
+    while done < size:
+        differs = np.flatnonzero(a[done:min(size, done + step)] != b[done:min(size, done + step)])
+        if len(differs):
+            return done + int(differs[0])
+        done, step = done + step, step * 4
+    return size
 
-def _cut(min_words: int):
-    """Remove the repeated chunks of each text where runs of them have enough words."""
+
+def _may_cut(data: np.ndarray, at: int) -> bool:
+    """Whether no word or character is cut in two before the byte ``at``."""
+    return (at in (0, len(data)) or data[at - 1] <= 32 or data[at] <= 32 or data[at] >= 0xE0)
+
+
+def _matched(min_words: int):
+    """Grow the anchors that a text shares with an earlier one into ranges of equal bytes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, counts, sources = [], [], []
-            for text, repeats in zip(batch["text"], batch["repeats"]):
-                if repeats is None:
-                    texts.append(text), counts.append(0), sources.append([])
-                    continue
-                data = _bytes(text)
-                edges = np.append(chunk_starts(data), len(data))
-                first = {r["start"]: r["source"] for r in repeats}
-                repeated = np.isin(edges[:-1], list(first))
-                # Runs of repeated chunks: where the flag turns on and off.
-                turns = np.flatnonzero(np.diff(np.concatenate(([0], repeated, [0])))).reshape(-1, 2)
-                kept, removed, found, last = [], 0, set(), 0
-                for begin, end in turns:
-                    run_text = data[edges[begin]:edges[end]].tobytes()
-                    words = len(run_text.split())
-                    if words >= min_words:
-                        kept.append(data[last:edges[begin]].tobytes())
-                        last, removed = edges[end], removed + words
-                        found.update(first[s] for s in edges[begin:end])
-                kept.append(data[last:].tobytes())
-                texts.append(b"".join(kept).decode("utf-8") if removed else text)
-                counts.append(removed)
-                sources.append(sorted(found))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "removed_words": counts,
-                                "first_seen_in": sources})
+            found = []
+            for doc_id, source, places, text, source_text in batch.itertuples(index=False):
+                data, theirs, ends, low, high = _bytes(text), _bytes(source_text), {}, 0, 0
+                for place, source_place in sorted((p["place"], p["source_place"]) for p in places):
+                    shift = place - source_place
+                    if place < ends.get(shift, 0) or low <= place < high and not any(
+                            0 <= i < len(data) and 0 <= i - shift < len(theirs) and data[i] == theirs[i - shift]
+                            for i in (low - 1, high)):
+                        # The last range holds all that this anchor can give.
+                        continue
+                    end = place + _agreeing(data[place:], theirs[source_place:])
+                    begin = place - _agreeing(data[:place][::-1], theirs[:source_place][::-1])
+                    ends[shift], whole = end, (begin, end)
+                    if doc_id == source and end - begin > shift:
+                        # The text repeats itself without a break: its first words stay.
+                        head = re.match(rb"\s*(?:\S+\s+){%d}" % min_words, data[begin - shift:end].tobytes())
+                        begin = max(begin, begin - shift + (head.end() if head else 6 * min_words))
+                    while begin < end and not _may_cut(data, begin):
+                        begin += 1
+                    while begin < end and not _may_cut(data, end):
+                        end -= 1
+                    while 0 < begin < end and data[begin] <= 32:
+                        begin += 1
+                    if count_words(data[begin:end].tobytes()) >= min_words:
+                        found.append((doc_id, begin, end, source))
+                        low, high = whole
+            yield pd.DataFrame(found, columns=["doc_id", "begin", "end", "source"])
 
     return run
 
 
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Remove the matched ranges of each text."""
+    for batch in batches:
+        texts, counts, sources = [], [], []
+        for text, ranges in zip(batch["text"], batch["ranges"]):
+            if ranges is None:
+                texts.append(text), counts.append(0), sources.append([])
+                continue
+            data, kept, removed, last = _bytes(text).tobytes(), [], 0, 0
+            for begin, end in sorted((r["begin"], r["end"]) for r in ranges):
+                if end > last:
+                    begin = max(begin, last)
+                    kept.append(data[last:begin])
+                    removed, last = removed + count_words(data[begin:end]), end
+            texts.append(b"".join([*kept, data[last:]]).decode("utf-8"))
+            counts.append(removed)
+            sources.append(sorted({r["source"] for r in ranges}))
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "removed_words": counts, "first_seen_in": sources})
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text, removed_words, first_seen_in`` for every row of ``docs`` (``doc_id, text``).
 
-    The first appearance of each chunk, by ``doc_id`` and place, stays; later ones go where a run
-    of them holds at least ``min_words`` words. ``first_seen_in`` lists the documents that keep
-    the removed chunks. Chunks are matched by a 64-bit digest: a chance match of one chunk
-    is shorter than a run that goes.
+    The first appearance of each passage, by ``doc_id`` and place, stays. A later one goes if
+    it equals one unbroken stretch of an earlier text and holds at least ``min_words`` words; in
+    scripts without spaces two characters count as a word. ``first_seen_in`` lists the documents
+    with the first appearances.
 
-    A passage that repeats is cut alike in all texts but for a chunk at either end, about
-    eight words each. Null and empty texts come back as they are. Rows must not repeat
-    a ``doc_id``. Other columns are left out; an empty table gives no rows.
+    Every repeat of 159 bytes is found, and shorter ones from 64 bytes if they hold an anchor.
+    Repeats go to their first and last whole word. Null and empty texts come back as they are.
+    Rows must not repeat a ``doc_id``. Other columns are left out; an empty table gives no rows.
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chunks = written(docs.mapInPandas(_chunked, "doc_id long, start int, digest long"), "chunks")
-    first = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("digest", "first"))
-    repeats = (chunks.join(first, "digest")
-               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-               .groupBy("doc_id").agg(F.collect_list(F.struct("start", F.col("first.doc_id").alias("source"))).alias("repeats")))
-    return docs.join(repeats, "doc_id", "left").mapInPandas(
-        _cut(min_words), "doc_id long, text string, removed_words long, first_seen_in array<long>")
+    prints = written(docs.mapInPandas(_anchored, "doc_id long, place int, print long"), "anchors")
+    first = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("print", "first"))
+    shared = (prints.join(first, "print").where(F.struct("doc_id", "place") != F.col("first"))
+              .groupBy("doc_id", F.col("first.doc_id").alias("source"))
+              .agg(F.collect_list(F.struct("place", F.col("first.place").alias("source_place"))).alias("places")))
+    ranges = (shared.join(docs, "doc_id")
+              .join(docs.select(F.col("doc_id").alias("source"), F.col("text").alias("source_text")), "source")
+              .select("doc_id", "source", "places", "text", "source_text")
+              .mapInPandas(_matched(min_words), "doc_id long, begin int, end int, source long")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "source")).alias("ranges")))
+    return docs.join(ranges, "doc_id", "left").mapInPandas(
+        _cut, "doc_id long, text string, removed_words long, first_seen_in array<long>")
