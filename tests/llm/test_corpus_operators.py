@@ -64,6 +64,13 @@ def test_personal_data_spans(spark):
     assert f"email:{text.index('bob')}:{text.index(', host')}" in row.spans.split(",")
 
 
+def test_account_numbers_end_by_country_and_context_reaches_over_other_spans(spark):
+    texts = ["DE89370400440532013000 BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32 AND MORE",
+             "phone: 202-555-0142, 202-555-0143", "202-555-0142, 202-555-0143"]
+    spans = {r.doc_id: r.spans for r in personal_data_report(documents(spark, texts)).collect()}
+    assert spans == {0: "iban:0:22", 1: "iban:0:27", 2: "local_phone:7:19,local_phone:21:33", 3: ""}
+
+
 def luhn(digits: str) -> bool:
     twice = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
     return (sum(twice) + sum(map(int, digits[::-2]))) % 10 == 0

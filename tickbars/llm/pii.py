@@ -27,6 +27,18 @@ class Kind:
     context: str
 
 
+# Length of account numbers by country, from the IBAN registry and, for countries that use them
+# unregistered, from practice.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                 for length, codes in IBAN_LENGTHS.items())
+
 # Kinds in the order in which spans of one start are listed. The first four are always
 # reported when their check passes; the others need a checksum or a context word.
 # Possessive quantifiers and look-behinds keep the scan linear on long runs of one class.
@@ -36,7 +48,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, r"\bip\b|host|server|address"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", 0.6, r"card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, r"phone|call|tel\b|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", 0.6, r"iban|account|bank"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})\b", 0.6, r"iban|account|bank"),
     Kind("local_phone", r"(?<![0-9+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])", 0.2,
          r"phone|call|tel\b|mobile|fax"),
     Kind("secret", r"\b[A-Za-z0-9_]{32,128}\b", 0.2, r"token|secret|password|passwd|api.?key"),
@@ -87,6 +99,12 @@ def _confirmed(kind: Kind, found: Column) -> Column:
     return F.lit(True)
 
 
+def _tail(before: Column, text: Column) -> Column:
+    """The last characters of ``text``, which follows ``before``, as far as context reaches."""
+    size = F.lit(CONTEXT_CHARS)
+    return F.right(F.concat(before, F.right(text, size)), size)
+
+
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """Confirmed spans of one kind. The pieces between matches give their positions."""
     # The piece after the last match has no partner and stays null in `found`.
@@ -96,13 +114,14 @@ def _spans(text: Column, kind: Kind, number: int) -> Column:
     def place(state: Column, p: Column) -> Column:
         start = state["at"] + F.length(p["gap"])
         end = start + F.length(p["found"])
-        near = F.lower(F.right(p["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+        near = _tail(state["before"], p["gap"])
+        score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
                         p["found"].alias("found"), F.least(score, F.lit(1.0)).alias("score"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), _tail(near, p["found"]).alias("before"),
+                        F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     placed = F.aggregate(pieces, start, place, lambda state: state["spans"])
     kept = F.filter(placed, lambda s: s["found"].isNotNull() & (s["score"] >= MIN_SCORE) & _confirmed(kind, s["found"]))
     return F.when(text.rlike(kind.pattern), kept).otherwise(F.array().cast(f"array<{SPAN}>"))
