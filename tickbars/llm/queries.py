@@ -15,7 +15,10 @@ from tickbars.llm.pii import personal_data_report
 from tickbars.llm.quality import score_quality, train_quality_model
 from tickbars.llm.search import search_documents
 from tickbars.llm.tables import corpus_table
+from tickbars.llm.token_files import load_tokenizer, read_token_files, write_token_files
 from tickbars.llm.toxicity import score_toxicity, train_toxicity_chain
+from tickbars.llm.whitening import grid_points, whiten
+from tickbars.session import new_job_dir
 
 # Chance of the label from which a document counts as toxic, and as of good quality.
 TOXIC_FROM, GOOD_FROM = 0.2, 0.3
@@ -88,3 +91,15 @@ def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """The documents repeated so that small sources count for more, in random order."""
     return mix_sources(corpus_table(spark, root, "documents"))
+
+
+def whitened_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the main components of all of them, scaled to equal variance."""
+    return whiten(grid_points(corpus_table(spark, root, "embeddings")))
+
+
+def token_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as the token files hold it: its place, its number of tokens and their checksum."""
+    folder = new_job_dir(spark, "tokens")
+    write_token_files(corpus_table(spark, root, "documents"), load_tokenizer(), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
