@@ -53,15 +53,29 @@ def new_ticks(store: QuoteStore, batch: DataFrame) -> DataFrame:
     return with_mid_spread(first)
 
 
+def _numbered(store: QuoteStore, batch: DataFrame) -> DataFrame:
+    """``batch`` with arrival numbers that no quote had before, whether it was stored or not."""
+    seen = [store.read(name).agg(F.max(column)).first()[0]
+            for name, column in (("ticks", "seq"), ("quarantine_ticks", "seq"), ("given_numbers", "last_seq"))]
+    first = max((x for x in seen if x is not None), default=0) + 1
+    numbered = store.stage(batch.withColumn("seq", F.lit(first) + F.monotonically_increasing_id()), "numbered")
+    store.append("given_numbers", numbered.agg(F.max("seq").alias("last_seq")))
+    return numbered
+
+
 def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quarantine",
-                  run_id: int | None = None, now: Column | None = None) -> IngestOutcome:
+                  run_id: int | None = None, now: Column | None = None,
+                  keep_deliveries: bool = False) -> IngestOutcome:
     """Append the new valid ticks of ``batch`` and return the ingest counters.
 
     ``on_invalid``: ``"quarantine"`` writes invalid rows with their reasons to
     ``quarantine_ticks``; ``"raise"`` refuses the whole batch before any write;
     ``"skip"`` only counts them. ``run_id`` stamps a batch that has none.
 
-    A batch without ``seq`` is numbered above the store's highest seq in the
+    ``keep_deliveries`` also writes down which loads delivered each quote, stored before or
+    not; ``withdraw_loads`` needs it.
+
+    A batch without ``seq`` is numbered above every number the store has seen, in the
     order ``monotonically_increasing_id`` gives; ties in time are then broken
     by file order, and the numbers are fixed by staging before they are used.
     """
@@ -73,9 +87,7 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
     if "received_at" not in batch.columns:
         batch = batch.withColumn("received_at", now)
     if "seq" not in batch.columns:
-        top = store.read("ticks").agg(F.max("seq")).first()[0] or 0
-        batch = store.stage(batch.withColumn("seq", F.lit(top + 1) + F.monotonically_increasing_id()),
-                            "numbered")
+        batch = _numbered(store, batch)
     v = tick_violations(batch)
     if on_invalid == "raise" and v.where(~F.col("is_valid")).limit(1).count() > 0:
         raise InvalidQuotesError("batch holds invalid quotes; see quarantine_ticks")
@@ -97,6 +109,13 @@ def ingest_quotes(store: QuoteStore, batch: DataFrame, on_invalid: str = "quaran
     valid = store.stage(v.where("is_valid").select(
         "symbol", floor_time("ts", MICROS_PER_MINUTE).alias("minute")).distinct(), "touched")
 
+    if keep_deliveries:
+        delivered = (with_mid_spread(first_arrivals(_valid_from(v), by=["run_id"]))
+                     .withColumn("tick_id", F.col("seq")).withColumn(DATE_COL, utc_date("ts")))
+        if store.holds("deliveries"):
+            held = store.read("deliveries", dates=store.touched_dates(batch, "ts")).select("seq")
+            delivered = store.stage(delivered.join(held, "seq", "left_anti"), "deliveries")
+        store.append("deliveries", delivered)
     if on_invalid == "quarantine":
         bad = (v.where(~F.col("is_valid"))
                .withColumn(DATE_COL, utc_date("ts")))

@@ -73,14 +73,15 @@ def finish_run(store: QuoteStore, run_id: int, rows_received: int, rows_inserted
 
 def load_and_build(store: QuoteStore, staged: DataFrame, source_name: str, symbol: str,
                    on_invalid: str = "quarantine") -> dict[str, int]:
-    """Open a load, ingest ``staged`` under it, close it and build both bar widths.
+    """Open a load, ingest ``staged`` under it, build both bar widths and close it.
 
-    The load is marked failed when any staged row was invalid or the ingest stopped. Returns the row
-    counts of the four tables.
+    The load is marked failed when any staged row was invalid, or when ingest or bars stopped, so
+    ``recover_loads`` finds it. Returns the row counts of the four tables.
     """
     run_id = start_run(store, source_name, symbol)
     try:
         outcome = ingest_quotes(store, staged, on_invalid=on_invalid, run_id=run_id)
+        build_bars(store, dates=outcome.touched_dates)
     except Exception:
         finish_run(store, run_id, 0, 0, status="failed")
         raise
@@ -88,7 +89,6 @@ def load_and_build(store: QuoteStore, staged: DataFrame, source_name: str, symbo
                              for x in ("received", "inserted", "invalid")]).first()
     finish_run(store, run_id, c["received"], c["inserted"], c["received"] - c["inserted"],
                "failed" if c["invalid"] else "completed")
-    build_bars(store, dates=outcome.touched_dates)
     return {
         "ingestion_runs": store.read("ingestion_runs").select("run_id").distinct().count(),
         "ticks": store.read("ticks").count(),

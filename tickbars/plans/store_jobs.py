@@ -18,6 +18,8 @@ from tickbars.operators.bars import bars_1m, bars_15m, validate_bars
 from tickbars.operators.gaps import gap_stats
 from tickbars.operators.ticks import conformed_rows, stored_ticks, tick_violations
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
+from tickbars.plans.compaction import compact_store
+from tickbars.plans.corrections import withdraw_failed_loads
 from tickbars.plans.ingest import ingest_quotes, new_ticks, stored_tick_table
 from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, TICK_COLUMNS, TICKS
 from tickbars.session import new_job_dir
@@ -297,15 +299,37 @@ def recover_loads_job(spark, root):
     return recover_loads(store, quotes)
 
 
+def withdraw_failed_loads_job(spark, root):
+    """Store the whole feed and its bars, then take the quotes of failed loads back out;
+    returns the 1-minute bars that this changes."""
+    store = _store_with_ledger(spark, root, "withdraw")
+    outcome = ingest_quotes(store, read_table(spark, root, "quotes"), keep_deliveries=True)
+    build_bars(store, dates=outcome.touched_dates)
+    return withdraw_failed_loads(store)
+
+
+def store_compaction_job(spark, root, batches: int = 3):
+    """Load the feed in ``batches`` of arrival, which leaves many small files, then compact the store."""
+    store = fresh_store(spark, "compact")
+    quotes = read_table(spark, root, "quotes")
+    ends = quotes.select(F.percentile_approx("seq", [i / batches for i in range(1, batches)])).first()[0] or []
+    for low, high in zip([None, *ends], [*ends, None]):
+        part = quotes if low is None else quotes.where(F.col("seq") > low)
+        outcome = ingest_quotes(store, part if high is None else part.where(F.col("seq") <= high))
+        if outcome.touched_dates:
+            build_bars(store, dates=outcome.touched_dates)
+    return compact_store(store)
+
+
 def end_to_end_load_job(spark, root):
-    """Open runs, ingest the feed, close runs and build both bar widths into an
+    """Open runs, ingest the feed, build both bar widths and close the runs of an
     empty store; returns each table's row count."""
     store = fresh_store(spark, "end-to-end")
     quotes = read_table(spark, root, "quotes")
     open_runs(store, quotes)
     outcome = ingest_quotes(store, quotes)
-    close_runs(store, outcome.counts)
     build_bars(store, dates=outcome.touched_dates)
+    close_runs(store, outcome.counts)
     parts = [
         store.read("ingestion_runs").agg(F.count_distinct("run_id").alias("row_count"))
         .select(F.lit("ingestion_runs").alias("table_name"), "row_count"),

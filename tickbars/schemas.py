@@ -80,6 +80,9 @@ STREAMED_QUOTES = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# The highest arrival number that a load without its own numbers was given.
+GIVEN_NUMBERS = T.StructType([T.StructField("last_seq", T.LongType())])
+
 # Audit figures of one symbol in one slice of time.
 QUOTE_SLICES = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -153,6 +156,8 @@ QUALITY_LIMITS = T.StructType([
 # Input tables of a quote store, by the file name they are kept under.
 INPUT_TABLES = {
     "quotes": QUOTES,
+    "backup_quotes": QUOTES,
+    "resent_quotes": QUOTES,
     "feed_runs": FEED_RUNS,
     "minute_bars": BARS_1M,
     "published_bars": BARS_1M,

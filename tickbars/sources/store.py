@@ -23,6 +23,7 @@ from tickbars.schemas import (
     BARS_1M,
     DATE_COL,
     FEED_RUNS,
+    GIVEN_NUMBERS,
     QUOTE_SLICES,
     QUOTES,
     STREAMED_QUOTES,
@@ -46,6 +47,8 @@ STORE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "bars_15m": (_with_date(BARS_15M), [DATE_COL]),
     "ingestion_runs": (FEED_RUNS, []),
     "audits": (AUDIT_LOG, []),
+    "deliveries": (_with_date(TICKS), [DATE_COL]),
+    "given_numbers": (GIVEN_NUMBERS, []),
     "quarantine_ticks": (_with_date(_with_violations(QUOTES)), [DATE_COL]),
     "quarantine_bars_1m": (_with_date(_with_violations(BARS_1M)), [DATE_COL]),
     "quarantine_bars_15m": (_with_date(_with_violations(BARS_15M)), [DATE_COL]),
@@ -120,20 +123,50 @@ class QuoteStore:
         (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
-    def merge(self, name: str, new: DataFrame, keys: list[str], dates: list) -> None:
-        """Replace the stored rows that share ``keys`` with ``new``, and insert the rest of it.
+    def merge(self, name: str, new: DataFrame, keys: list[str], dates: list,
+              replaced: DataFrame | None = None) -> None:
+        """Replace the stored rows that share ``keys`` with ``replaced`` by ``new``.
 
-        ``dates`` holds every UTC date of ``new``. The merged dates are staged and noted as
-        pending before they replace the stored ones, so ``finish_merges`` can complete a
-        merge that stopped while files were being replaced.
+        By default the rows of ``new`` replace those with their own keys. Keys that only
+        ``replaced`` holds lose their rows. ``dates`` holds every UTC date of both. The merged
+        dates are staged and noted as pending before they replace the stored ones, so
+        ``finish_merges`` can complete a merge that stopped while files were being replaced.
         """
         self.finish_merges(name)
-        kept = self.read(name, dates=dates).join(new.select(*keys), keys, "left_anti")
-        label = f"merged-{uuid.uuid4().hex[:12]}"
-        self._conform(name, kept.unionByName(new)).write.parquet(f"{self.root}/_staging/{label}")
+        gone = new if replaced is None else replaced
+        kept = self.read(name, dates=dates).join(gone.select(*keys), keys, "left_anti")
+        label = self._staged_swap(name, self._conform(name, kept.unionByName(new)))
+        if replaced is not None:
+            left = {r[0] for r in self._staged_rows(name, label).select(DATE_COL).distinct().collect()}
+            for date in set(dates) - left:
+                self._note(name, f"{label}.{date}", "emptied")
         self._note(name, label, "pending")
         self._replace_by_staged(name, label)
 
+    def rewrite(self, name: str, rows: DataFrame, file_number: str) -> None:
+        """Replace the dates of ``rows`` by ``rows``, one file for each ``file_number`` of a date.
+
+        ``rows`` may come from this table. A rewrite that stopped is completed by
+        ``finish_merges``, with all rows but perhaps other files.
+        """
+        self.finish_merges(name)
+        label = self._staged_swap(name, rows)
+        self._note(name, label, "pending")
+        staged = self.spark.read.schema(rows.schema).parquet(f"{self.root}/_staging/{label}")
+        order = [c for c in ("symbol", "ts", "bucket_ts") if c in staged.columns]
+        (staged.repartition(DATE_COL, file_number).sortWithinPartitions(DATE_COL, file_number, *order)
+         .drop(file_number).write.mode("overwrite").partitionBy(DATE_COL)
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        self._note(name, label, "done")
+
+    def _staged_swap(self, name: str, rows: DataFrame) -> str:
+        label = f"merged-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/_staging/{label}")
+        return label
+
+    def _staged_rows(self, name: str, label: str) -> DataFrame:
+        return self.spark.read.schema(self.schema(name)).parquet(f"{self.root}/_staging/{label}")
+
     def finish_merges(self, name: str) -> None:
         """Complete the merge into ``name`` that an earlier job left half written, if any."""
         notes = self._notes(name)
@@ -142,8 +175,14 @@ class QuoteStore:
                 self._replace_by_staged(name, label)
 
     def _replace_by_staged(self, name: str, label: str) -> None:
-        staged = self.spark.read.schema(self.schema(name)).parquet(f"{self.root}/_staging/{label}")
+        staged = self._staged_rows(name, label)
         self.overwrite_partitions(name, staged)
+        for note in self._notes(name):
+            if note.startswith(f"{label}.") and note.endswith(".emptied"):
+                # A date that keeps no row is not among the partitions that the rows overwrite.
+                date = note[len(label) + 1:-len(".emptied")]
+                (staged.drop(DATE_COL).limit(0).write.mode("overwrite")
+                 .parquet(f"{self.path(name)}/{DATE_COL}={date}"))
         self._note(name, label, "done")
 
     def _merge_folder(self, name: str):
