@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,21 +29,22 @@ def stored_files(store: QuoteStore, name: str, target_bytes: int = TARGET_BYTES)
 
 
 def numbered_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """``rows`` with ``file_number``: each date in as many runs of symbols and hours as ``files`` (``day, wanted``) says.
+    """``rows`` with ``file_number``, counted on from date to date.
 
-    The runs hold about the same number of rows, so a symbol that holds most of a date is
-    spread over several files and each file covers a narrow range.
+    ``files`` (``day, wanted, first``) says how many files each date gets and the number of its
+    first one. The files of a date hold runs of symbols and hours with about the same number of
+    rows each, so a symbol that holds most of the date is spread over several files.
     """
     hour = floor_time("ts" if "ts" in rows.columns else "bucket_ts", 60 * MICROS_PER_MINUTE)
-    rows = rows.withColumn("_hour", hour)
+    rows = rows.withColumn("_hour", hour).join(files.withColumnRenamed("day", DATE_COL), DATE_COL)
     so_far = Window.partitionBy(DATE_COL).orderBy("symbol", "_hour")
-    groups = (rows.join(files.where("wanted > 1").withColumnRenamed("day", DATE_COL), DATE_COL)
-              .groupBy(DATE_COL, "symbol", "_hour", "wanted").agg(F.count(F.lit(1)).alias("n"))
+    groups = (rows.where("wanted > 1").groupBy(DATE_COL, "symbol", "_hour", "wanted").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("_before", F.sum("n").over(so_far) - F.col("n"))
               .withColumn("_all", F.sum("n").over(Window.partitionBy(DATE_COL)))
-              .select(DATE_COL, "symbol", "_hour", F.floor(F.col("_before") * F.col("wanted") / F.col("_all")).alias("file_number")))
+              .select(DATE_COL, "symbol", "_hour", F.floor(F.col("_before") * F.col("wanted") / F.col("_all")).alias("_run")))
     return (rows.join(groups, [DATE_COL, "symbol", "_hour"], "left")
-            .withColumn("file_number", F.coalesce("file_number", F.lit(0))).drop("_hour"))
+            .withColumn("file_number", (F.col("first") + F.coalesce("_run", F.lit(0))).cast("int"))
+            .drop("_hour", "_run", "wanted", "first"))
 
 
 def compact_table(store: QuoteStore, name: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
@@ -54,9 +57,13 @@ def compact_table(store: QuoteStore, name: str, target_bytes: int = TARGET_BYTES
     store.finish_merges(name)
     before = store.stage(stored_files(store, name, target_bytes), "files-before")
     after = before
-    while due := [r["day"] for r in after.where("due").select("day").collect()]:
-        wanted = after.select("day", F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes)).alias("wanted"))
-        store.rewrite(name, numbered_by_file(store.read(name, dates=due), wanted), "file_number")
+    while due := after.where("due").select("day", "bytes").collect():
+        wanted = [max(1, r["bytes"] // target_bytes) for r in due]
+        firsts = accumulate(wanted, initial=0)
+        files = store.spark.createDataFrame([(r["day"], n, first) for r, n, first in zip(due, wanted, firsts)],
+                                            "day date, wanted long, first long")
+        rows = store.read(name, dates=[r["day"] for r in due])
+        store.rewrite(name, numbered_by_file(rows, files), "file_number", sum(wanted))
         # Rows that now lie in order may take so little room that a date needs fewer files still.
         after = store.stage(stored_files(store, name, target_bytes), "files-after")
     return (before.withColumnsRenamed({"files": "files_before", "due": "rewritten"})

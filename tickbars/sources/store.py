@@ -143,8 +143,8 @@ class QuoteStore:
         self._note(name, label, "pending")
         self._replace_by_staged(name, label)
 
-    def rewrite(self, name: str, rows: DataFrame, file_number: str) -> None:
-        """Replace the dates of ``rows`` by ``rows``, one file for each ``file_number`` of a date.
+    def rewrite(self, name: str, rows: DataFrame, file_number: str, files: int) -> None:
+        """Replace the dates of ``rows`` by ``rows``, in one file per ``file_number``, from 0 to ``files - 1``.
 
         ``rows`` may come from this table. A rewrite that stopped is completed by
         ``finish_merges``, with all rows but perhaps other files.
@@ -154,7 +154,7 @@ class QuoteStore:
         self._note(name, label, "pending")
         staged = self.spark.read.schema(rows.schema).parquet(f"{self.root}/_staging/{label}")
         order = [c for c in ("symbol", "ts", "bucket_ts") if c in staged.columns]
-        (staged.repartition(DATE_COL, file_number).sortWithinPartitions(DATE_COL, file_number, *order)
+        (staged.repartitionById(files, F.col(file_number)).sortWithinPartitions(DATE_COL, *order)
          .drop(file_number).write.mode("overwrite").partitionBy(DATE_COL)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
         self._note(name, label, "done")
