@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.operators.feeds import feed_disagreement, trading_calendar
 from tickbars.operators.outliers import quote_outliers
 from tickbars.operators.replays import identities_by_load, shifted_replays
 from tickbars.operators.silences import shared_silences, silence_changes
@@ -45,3 +46,14 @@ def shifted_replays_job(spark: SparkSession, root: str) -> DataFrame:
     store = _workspace(spark, "replays")
     resent = identities_by_load(valid_quotes(read_table(spark, root, "resent_quotes")))
     return shifted_replays(store.stage(resent, "resent"), store.stage(stored_ticks(read_table(spark, root, "quotes")), "ticks"))
+
+
+def feed_disagreement_job(spark: SparkSession, root: str, max_age_seconds: float = 60) -> DataFrame:
+    """Ticks that contradict the backup feed's latest quote of their symbol."""
+    main, backup = (stored_ticks(read_table(spark, root, name)) for name in ("quotes", "backup_quotes"))
+    return feed_disagreement(main, backup, max_age_seconds)
+
+
+def trading_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """The regular breaks and the interruptions of the backup feed, per symbol."""
+    return trading_calendar(stored_ticks(read_table(spark, root, "backup_quotes")))
