@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timebins import MICROS_PER_MINUTE, floor_time, utc_date
 from tickbars.operators.bars import bars_1m, bars_15m
+from tickbars.operators.gaps import gap_rows, with_slice
 from tickbars.operators.ledger import current_runs
+from tickbars.operators.quality import normalized_symbol
 from tickbars.operators.ticks import first_arrivals, with_mid_spread
 from tickbars.schemas import BAR_1M_COLUMNS, BAR_KEY, DATE_COL, IDENTITY, TICK_COLUMNS
 from tickbars.sources.store import QuoteStore
@@ -84,3 +86,41 @@ def withdraw_failed_loads(store: QuoteStore, now: Column | None = None) -> DataF
     """:func:`withdraw_loads` for every load whose current ledger status is ``failed``."""
     failed = current_runs(store.read("ingestion_runs")).where(F.col("status") == "failed")
     return withdraw_loads(store, store.stage(failed.select("run_id"), "failed"), now)
+
+
+def unify_symbols(store: QuoteStore, now: Column | None = None) -> DataFrame:
+    """Store all spellings of a symbol that differ only in case or surrounding white space under one name.
+
+    The name is the spelling with the most stored ticks, on a tie the smallest. Ticks that
+    then are the same quote become one, the first that arrived. Returns the changed minutes.
+    """
+    ticks = store.read("ticks")
+    spellings = store.stage(ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("n")).withColumn("_one", normalized_symbol()), "spellings")
+    names = spellings.groupBy("_one").agg(F.min(F.struct(-F.col("n"), "symbol")).alias("best"))
+    renames = store.stage(spellings.join(names, "_one").select("symbol", F.col("best.symbol").alias("name"))
+                          .where("symbol != name"), "renames")
+    renamed = store.stage(ticks.join(renames, "symbol"), "renamed")
+    moved = renamed.withColumn("symbol", F.col("name")).drop("name")
+    dates = store.touched_dates(renamed, "ts")
+    met = store.stage(store.read("ticks", dates=dates).join(moved.select(*IDENTITY), IDENTITY, "left_semi"), "met")
+    rest = [c for c in met.columns if c not in IDENTITY]
+    come = (moved.unionByName(met).groupBy(*IDENTITY).agg(F.min_by(F.struct(*rest), "seq").alias("first"))
+            .select(*IDENTITY, "first.*"))
+    return replace_ticks(store, renamed.drop("name").unionByName(met), store.stage(come, "unified"), now)
+
+
+def backfill_gaps(store: QuoteStore, backup: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add the ticks of ``backup`` that fall into gaps of over 60 seconds of their symbol in the store.
+
+    Silence before a symbol's first or after its last stored tick is not filled. A second run
+    adds nothing. Returns the changed minutes.
+    """
+    hour = F.col("_slice")
+    gaps = with_slice(gap_rows(store.read("ticks")).withColumn("ts", F.col("previous_ts"))).withColumnRenamed("_slice", "_from")
+    gaps = with_slice(gaps.withColumn("ts", F.col("current_ts"))).select(
+        "symbol", "previous_ts", "current_ts", F.explode(F.sequence(F.col("_from"), hour)).alias("_slice"))
+    inside = (F.col("ts") > F.col("previous_ts")) & (F.col("ts") < F.col("current_ts"))
+    come = (with_slice(backup).join(gaps, ["symbol", "_slice"]).where(inside)
+            .withColumn(DATE_COL, utc_date("ts")).select(*TICK_COLUMNS, "received_at", DATE_COL))
+    come = store.stage(come, "backfill")
+    return replace_ticks(store, come.limit(0), come, now)

@@ -19,7 +19,8 @@ from tickbars.operators.gaps import gap_stats
 from tickbars.operators.ticks import conformed_rows, stored_ticks, tick_violations
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
 from tickbars.plans.compaction import compact_store
-from tickbars.plans.corrections import withdraw_failed_loads
+from tickbars.plans.corrections import backfill_gaps, unify_symbols, withdraw_failed_loads
+from tickbars.plans.cross_checks import quote_outliers_job
 from tickbars.plans.ingest import ingest_quotes, new_ticks, stored_tick_table
 from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, TICK_COLUMNS, TICKS
 from tickbars.session import new_job_dir
@@ -308,6 +309,26 @@ def withdraw_failed_loads_job(spark, root):
     return withdraw_failed_loads(store)
 
 
+def _store_with_bars(spark, root, label):
+    """A store with the ticks of the whole feed and both bar widths."""
+    store = fresh_store(spark, label)
+    build_bars(store, dates=ingest_quotes(store, read_table(spark, root, "quotes")).touched_dates)
+    return store
+
+
+def unify_symbols_job(spark, root):
+    """Store all spellings of each symbol under one name; returns the 1-minute bars that this changes."""
+    return unify_symbols(_store_with_bars(spark, root, "unify"))
+
+
+def backfill_gaps_job(spark, root):
+    """Fill silences of the feed with plausible quotes of the backup feed; returns the changed 1-minute bars."""
+    store = _store_with_bars(spark, root, "backfill")
+    wrong = quote_outliers_job(spark, root).where("feed = 'backup_quotes'").select("seq")
+    backup = stored_ticks(read_table(spark, root, "backup_quotes"))
+    return backfill_gaps(store, backup.join(wrong, "seq", "left_anti"))
+
+
 def store_compaction_job(spark, root, batches: int = 3):
     """Load the feed in ``batches`` of arrival, which leaves many small files, then compact the store."""
     store = fresh_store(spark, "compact")
