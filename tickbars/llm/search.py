@@ -111,7 +111,8 @@ def search_shard(shard, queries: QueryBlock, mean_length: float, k: int) -> pd.D
         found = np.full((len(rows), k), -1)
         # Blocks that promise most come first, so that later ones are skipped.
         for b in np.argsort(-bound.sum(axis=0)):
-            open_rows = np.flatnonzero(bound[:, b] * (1 + 1e-9) >= best[:, -1])
+            # The margins cover the rounding of sums and that of the scores held so far.
+            open_rows = np.flatnonzero(bound[:, b] * (1 + 1e-9) + 1e-9 >= best[:, -1])
             part = slice(blocks[b], blocks[b] + BLOCK)
             full = np.round(score[open_rows, part] + weights[open_rows] @ common[:, part], 9)
             # Rows where the block changes the results; equal scores may win by a smaller id.
