@@ -165,6 +165,20 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert rows == {0: texts[0], 1: f"{d}\n{e}", 2: "x\ny", 3: "", 4: texts[4], 5: ""}
 
 
+def test_short_lines_that_many_texts_share_stay(spark):
+    code = "int twice(int x) {{\n  if (x > {0}) {{\n    return 2 * x + {0};\n  }}\n}}"
+    texts = [code.format(1), code.format(2), "Ready?\nYes.\nNo.", "Sure?\nYes.\nNo."]
+    docs = documents(spark, texts).withColumn("removed", F.lit("other"))
+    rows = drop_repeated_lines(docs).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in rows} == {i: (t, "other") for i, t in enumerate(texts)}
+
+
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    docs = documents(spark, ["one two three"] * 1500 + ["four"])
+    found = search_documents(docs.where("doc_id = 700"), docs.coalesce(1), 10).collect()
+    assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(10))
+
+
 def test_a_text_of_equal_lines_costs_no_more_than_its_lines(spark):
     texts = ["\n".join(["top", *["-"] * 20_000, "end"]), "\n".join(["-"] * 20_000), "\n".join(["a long line " * 20] * 9)]
     rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
