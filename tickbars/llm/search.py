@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 # A word in more than this share of a shard's documents is frequent there.
 FREQUENT = 1 / 16
 # Documents per block; queries that one task scores together; query words sent out at once.
-BLOCK, QUERIES, QUERY_WORDS = 256, 512, 500_000
+BLOCK, QUERIES, QUERY_WORDS = 256, 512, 250_000
 
 
 def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
