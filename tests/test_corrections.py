@@ -1,13 +1,16 @@
-"""Withdrawn loads and compacted tables, also when a job stops half way; all quotes are made up for the tests."""
+"""Corrections of a store and jobs that stop half way; all quotes are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_fixture import quotes_df, t
+from tickbars.operators.ledger import current_runs
 from tickbars.plans.build import build_bars
 from tickbars.plans.compaction import compact_store, compact_table, stored_files
-from tickbars.plans.corrections import withdraw_loads
+from tickbars.plans.corrections import unify_symbols, withdraw_loads
 from tickbars.plans.ingest import ingest_quotes
+from tickbars.plans.runs import load_and_build
+from tickbars.plans.store_jobs import recover_loads
 from tickbars.sources.store import QuoteStore
 
 # seq, run_id, symbol, ts, bid, ask
@@ -103,3 +106,34 @@ def test_a_large_date_gets_several_files_of_even_size(spark, tmp_path):
     sizes = [r[0] for r in store.read("ticks").select("_metadata.file_size", "_metadata.file_path").distinct().collect()]
     assert 2 <= len(sizes) <= 3 and min(sizes) > 0.8 * max(sizes)
     assert store.read("ticks").select("seq").distinct().count() == store.read("ticks").count() == 40_000
+
+
+def test_loads_without_arrival_numbers_keep_all_their_invalid_quotes(spark, tmp_path):
+    store = QuoteStore(spark, str(tmp_path))
+    for minute in (0, 1):
+        batch = quotes_df(spark, [(0, 1, "A", t(0, minute, 0), 2.0, 1.0), (0, 1, "A", t(0, minute, 5), 1.0, 2.0)])
+        ingest_quotes(store, batch.drop("seq"))
+    assert store.read("quarantine_ticks").count() == 2
+    seqs = [r.seq for name in ("ticks", "quarantine_ticks") for r in store.read(name).select("seq").collect()]
+    assert len(set(seqs)) == 4
+
+
+def test_a_load_whose_bars_cannot_be_built_is_marked_failed(spark, tmp_path, monkeypatch):
+    store = QuoteStore(spark, str(tmp_path))
+    with monkeypatch.context() as stopping:
+        stopping.setattr("tickbars.plans.runs.build_bars", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_and_build(store, quotes_df(spark, ROWS[:2]), "feed", "A")
+    assert [r.status for r in current_runs(store.read("ingestion_runs")).collect()] == ["failed"]
+    assert recover_loads(store, quotes_df(spark, ROWS[:2])).first().status == "completed"
+    assert store.read("bars_1m").count() == 1
+
+
+def test_all_spellings_of_a_symbol_become_one(spark, tmp_path):
+    rows = [(1, 1, "A", t(0, 0, 0), 1.0, 2.0), (2, 1, "A", t(0, 0, 5), 1.0, 3.0), (3, 1, "a ", t(0, 0, 0), 1.0, 2.0),
+            (4, 1, "a ", t(0, 3, 0), 1.0, 2.0), (5, 1, "B", t(0, 3, 0), 1.0, 2.0)]
+    store = filled(spark, tmp_path / "a", rows)
+    assert {(r.symbol, r.bucket_ts.minute, r.action) for r in unify_symbols(store).collect()} == {
+        ("a ", 0, "deleted"), ("a ", 3, "deleted"), ("A", 3, "inserted")}
+    assert contents(store) == contents(filled(spark, tmp_path / "b", [(s, r, x.strip().upper(), *rest) for s, r, x, *rest in rows]))
+    assert unify_symbols(store).count() == 0
