@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tickbars.llm.whitening import grid_points, leading_directions, whiten
 
@@ -58,5 +57,5 @@ def test_tables_without_variance_give_no_rows(spark):
 
 
 def test_deviations_beyond_64_bits_are_null(spark):
-    far = whiten(grid_points(table(spark, [[0.0, 1.0], [1e8, 0.0], [0.0, 0.0]]).withColumn("vec_id", F.col("vec_id"))))
+    far = whiten(grid_points(table(spark, [[0.0, 1.0], [1e8, 0.0], [0.0, 0.0]])))
     assert {r.vec_id: r.deviation is None for r in far.where("component = 1").collect()} == {0: True, 1: True, 2: True}
