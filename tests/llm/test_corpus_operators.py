@@ -125,6 +125,20 @@ def test_passages_go_whole_and_only_if_one_text_holds_them(spark):
     assert rows[143].text == "ha " * 12
 
 
+def test_no_passage_of_sixty_words_is_left_twice(spark):
+    r = random.Random(11)
+    passages = [" ".join(words(300 + i, r.randint(60, 200))) for i in range(8)]
+    texts = [" ".join(x for j in range(4) for x in (" ".join(words(1000 + 4 * i + j, r.randint(5, 60))), r.choice(passages)))
+             for i in range(40)]
+    left = [r.text.split() for r in drop_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+    runs = Counter(" ".join(w[i:i + 60]) for w in left for i in range(len(w) - 59))
+    assert max(runs.values()) == 1
+    # What stood in one text only is still there, and so is one copy of every passage.
+    everything = " | ".join(" ".join(w) for w in left)
+    assert all(p in everything for p in passages)
+    assert all(" ".join(words(1000 + i, 5)[1:4]) in everything for i in range(160))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for group in range(12):
