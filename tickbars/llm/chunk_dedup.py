@@ -203,9 +203,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     they hold one. Repeats go to their first and last whole word. Null and empty texts come back as
     they are. Rows must not repeat a ``doc_id``. Other columns are left out; an empty table gives no rows.
 
-    Texts are not compared with each other. The source of a passage only sends the bytes next to
-    its chunks, and the found runs are written first, so that Spark knows their size and shuffles
-    the texts for large tables only.
+    Texts are not compared with each other: the source of a passage only sends the bytes next to
+    its chunks.
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -215,11 +214,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     edges = runs.select("*", F.explode(F.array(
         F.struct(F.col("source_begin").alias("place"), F.lit(False).alias("ahead")),
         F.struct((F.col("source_begin") + length).alias("place"), F.lit(True).alias("ahead")))).alias("edge")).select("*", "edge.*").drop("edge")
-    asked = written(edges.where("source != doc_id").select("source", "place", "ahead").distinct()
-                    .groupBy("source").agg(F.collect_list(F.struct("place", "ahead")).alias("asked")), "places")
+    asked = edges.where("source != doc_id").groupBy("source").agg(F.collect_set(F.struct("place", "ahead")).alias("asked"))
     margins = (docs.withColumnRenamed("doc_id", "source").join(asked, "source")
                .mapInPandas(_margins, "source long, place int, ahead boolean, margin binary"))
-    passages = written(edges.join(margins, ["source", "place", "ahead"], "left").groupBy("doc_id").agg(F.collect_list(
-        F.struct("begin", "end", "source", "source_begin", "ahead", "margin")).alias("runs")), "passages")
+    passages = edges.join(margins, ["source", "place", "ahead"], "left").groupBy("doc_id").agg(F.collect_list(
+        F.struct("begin", "end", "source", "source_begin", "ahead", "margin")).alias("runs"))
     return docs.join(passages, "doc_id", "left").mapInPandas(
         _cut(min_words), "doc_id long, text string, removed_words long, first_seen_in array<long>")
