@@ -1,6 +1,8 @@
 """Queries without reference SQL, checked against brute force or exact figures."""
 
 import json
+from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,32 @@ def test_spread_quantiles_are_within_the_rank_error(spark):
             assert min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
 
 
+def test_daily_sketches_answer_for_several_dates(spark):
+    root = data_dir(SCALE)
+    got = {(r.symbol, r.day): r for r in store_jobs.daily_sketches_job(spark, root).collect()}
+    groups = {}
+    for r in stored_ticks(read_table(spark, root, "quotes")).select("symbol", F.to_date("ts").alias("day"), "bid", "ask", "spread").collect():
+        groups.setdefault((r.symbol, r.day), []).append(r)
+    assert set(groups) == set(got)
+    for (symbol, day), row in got.items():
+        ticks = [r for back in range(3) for r in groups.get((symbol, day - timedelta(days=back)), [])]
+        spreads, prices = sorted(r.spread for r in ticks), {(r.bid, r.ask) for r in ticks}
+        assert row.tick_count == len(ticks) and abs(row.distinct_prices - len(prices)) <= 0.05 * len(prices)
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            low, high = bisect_left(spreads, v) + 1, bisect_right(spreads, v)
+            assert low <= high and max(low - q * len(ticks), q * len(ticks) - high) <= 0.01 * len(ticks) + 1
+
+
+def test_adding_a_date_leaves_other_summaries_alone(spark):
+    store = store_jobs.fresh_store(spark, "test-sketches")
+    quotes = read_table(spark, data_dir("sf0.001"), "quotes")
+    dates = store_jobs.ingest_quotes(store, quotes).touched_dates
+    store_jobs.refresh_sketches(store, dates[:1])
+    files = set(store.read("tick_sketches").inputFiles())
+    store_jobs.refresh_sketches(store, dates[1:2])
+    assert files < set(store.read("tick_sketches").inputFiles())
+
+
 def test_distinct_identity_estimate_is_within_five_percent(spark):
     root = data_dir(SCALE)
     est = {r.symbol: r for r in feed.distinct_identity_estimate_job(spark, root).collect()}

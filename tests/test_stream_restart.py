@@ -1,5 +1,7 @@
 """Streams resume on their store folder, and merges that stopped half way are finished."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,22 @@ def test_a_merge_that_stopped_while_replacing_files_is_finished(spark, monkeypat
     assert store.read("bars_1m").count() == minute.count()
     store.finish_merges("bars_1m")
     assert store.read("bars_1m").count() == 2 * minute.count()
+
+
+def test_alarms_are_raised_while_the_silence_lasts_and_once(spark):
+    root, store_root = (fresh_store(spark, f"test-{name}").root for name in ("arrivals", "alarms"))
+
+    def at(seconds):
+        return datetime(2026, 3, 2, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+
+    parts = [[("A", 0), ("B", 0), ("A", 60), ("B", 120)], [("B", 130), ("B", 130)], [("A", 300), (None, 900)]]
+    # B is silent from 0 on, A from 60 on; both are known before either is heard again.
+    expected = [{("A", 60): False, ("B", 0): True}, {("A", 60): True, ("B", 0): True},
+                {("A", 60): True, ("B", 0): True, ("B", 130): True}]
+    for part, alarms in zip(parts, expected):
+        rows = [(None, None, symbol, at(s - 1), None, None, at(s)) for symbol, s in part]
+        names = "seq long, run_id long, symbol string, ts timestamp, bid double, ask double, received_at timestamp"
+        spark.createDataFrame(rows, names).coalesce(1).write.mode("append").parquet(f"{root}/quotes.parquet")
+        got = jobs.silence_alarms_job(spark, root, store_root=store_root).select(
+            "symbol", F.unix_seconds("silent_since") - int(at(0).timestamp()), F.unix_seconds("last_ts") - int(at(0).timestamp())).collect()
+        assert sorted(map(tuple, got)) == sorted((symbol, s, s - 1) for (symbol, s), raised in alarms.items() if raised)

@@ -16,6 +16,7 @@ from tickbars.operators import ledger as R
 from tickbars.operators import quality as Q
 from tickbars.operators.bars import bars_1m, bars_15m, validate_bars
 from tickbars.operators.gaps import gap_stats
+from tickbars.operators.sketches import tick_sketches, trailing_figures
 from tickbars.operators.ticks import conformed_rows, stored_ticks, tick_violations
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
 from tickbars.plans.compaction import compact_store
@@ -54,6 +55,18 @@ def load_ticks_job(spark, root):
     return stored_tick_table(store)
 
 
+def refresh_sketches(store: QuoteStore, dates: list) -> None:
+    """Summarise the stored ticks of ``dates`` anew; the summaries of other dates stay as they are."""
+    store.overwrite_partitions("tick_sketches", tick_sketches(store.read("ticks", dates=dates)))
+
+
+def daily_sketches_job(spark, root, days: int = 3):
+    """Spread quantiles and distinct prices over the last ``days`` dates, from stored daily summaries."""
+    store = fresh_store(spark, "sketches")
+    refresh_sketches(store, ingest_quotes(store, read_table(spark, root, "quotes")).touched_dates)
+    return trailing_figures(store.read("tick_sketches"), days)
+
+
 def quarantine_ticks_job(spark, root):
     """Ingest the feed, diverting invalid quotes with their reasons to the quarantine
     table, and return that table; the tick table receives none of them."""

@@ -84,6 +84,29 @@ STREAMED_QUOTES = T.StructType([
 GIVEN_NUMBERS = T.StructType([T.StructField("last_seq", T.LongType())])
 
 # Audit figures of one symbol in one slice of time.
+TICK_SKETCHES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("tick_count", T.LongType()),
+    T.StructField("spreads", T.BinaryType()),
+    T.StructField("prices", T.BinaryType()),
+])
+
+HEARD_SYMBOLS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("last_heard", T.TimestampType()),
+    T.StructField("last_ts", T.TimestampType()),
+    T.StructField("last_alarm", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+SILENCE_ALARMS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("silent_since", T.TimestampType()),
+    T.StructField("alarm_at", T.TimestampType()),
+    T.StructField("last_ts", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 QUOTE_SLICES = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("_slice", T.LongType()),

@@ -24,9 +24,12 @@ from tickbars.schemas import (
     DATE_COL,
     FEED_RUNS,
     GIVEN_NUMBERS,
+    HEARD_SYMBOLS,
     QUOTE_SLICES,
     QUOTES,
+    SILENCE_ALARMS,
     STREAMED_QUOTES,
+    TICK_SKETCHES,
     TICKS,
 )
 from tickbars.session import ensure_utc
@@ -54,6 +57,9 @@ STORE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "quarantine_bars_15m": (_with_date(_with_violations(BARS_15M)), [DATE_COL]),
     "streamed_quotes": (_with_date(STREAMED_QUOTES), [DATE_COL, "batch_id"]),
     "quote_slices": (_with_date(QUOTE_SLICES), [DATE_COL]),
+    "tick_sketches": (_with_date(TICK_SKETCHES), [DATE_COL]),
+    "heard_symbols": (HEARD_SYMBOLS, ["batch_id"]),
+    "silence_alarms": (SILENCE_ALARMS, ["batch_id"]),
 }
 
 

@@ -15,6 +15,7 @@ from tickbars.plans.ingest import stored_tick_table
 from tickbars.plans.store_jobs import fresh_store
 from tickbars.schemas import BAR_1M_COLUMNS
 from tickbars.sources.store import QuoteStore
+from tickbars.streaming.alarms import DEFAULT_SILENCE_SECONDS, stream_silence_alarms
 from tickbars.streaming.audits import stream_audits, streamed_gaps, streamed_quality
 from tickbars.streaming.ingest import stream_ingest, watermarked_bars
 from tickbars.streaming.sources import quote_stream
@@ -81,3 +82,12 @@ def stream_quality_summary_job(spark: SparkSession, root: str, store_root: str |
     store = _store(spark, "stream-audits", store_root)
     stream_audits(store, _source(spark, root), f"{store.root}/_checkpoints/audits").awaitTermination()
     return streamed_quality(store)
+
+
+def silence_alarms_job(spark: SparkSession, root: str, threshold_seconds: float = DEFAULT_SILENCE_SECONDS,
+                       store_root: str | None = None) -> DataFrame:
+    """One alarm per silence of a symbol in the quote stream, raised while the silence lasts."""
+    store = _store(spark, "silence-alarms", store_root)
+    stream_silence_alarms(store, _source(spark, root), f"{store.root}/_checkpoints/alarms",
+                          threshold_seconds).awaitTermination()
+    return store.read("silence_alarms").select("symbol", "silent_since", "alarm_at", "last_ts")
