@@ -53,8 +53,9 @@ ODD = [None, "", " ", "\n\n", "...", "word", "ümläut 漢字 🙂", "a\x00b", "
 ])
 def test_odd_texts_and_empty_tables(spark, operator):
     docs = documents(spark, ODD)
-    assert operator(docs).count() > 0
-    assert operator(docs.limit(0)).count() == 0
+    # Counting alone would let Spark drop the columns that the operator works out.
+    assert len(operator(docs).collect()) > 0
+    assert operator(docs.limit(0)).collect() == []
 
 
 def test_personal_data_spans(spark):
