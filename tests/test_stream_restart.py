@@ -86,3 +86,20 @@ def test_alarms_are_raised_while_the_silence_lasts_and_once(spark):
         got = jobs.silence_alarms_job(spark, root, store_root=store_root).select(
             "symbol", F.unix_seconds("silent_since") - int(at(0).timestamp()), F.unix_seconds("last_ts") - int(at(0).timestamp())).collect()
         assert sorted(map(tuple, got)) == sorted((symbol, s, s - 1) for (symbol, s), raised in alarms.items() if raised)
+
+
+def test_windowed_bars_keep_the_first_arrival_and_drop_late_quotes(spark):
+    root, store_root = (fresh_store(spark, f"test-{name}").root for name in ("windows", "windowed"))
+
+    def quote(seq, run_id, minute, bid):
+        at = datetime(2026, 3, 2, 10, tzinfo=timezone.utc) + timedelta(minutes=minute)
+        return seq, run_id, "A", at, bid, bid + 2.0, at
+
+    # Quote 2 repeats quote 1. Quote 5 comes after its minute was closed.
+    parts = [[quote(2, 9, 0, 10.0), quote(1, 4, 0, 10.0), quote(3, 4, 0.5, 20.0), quote(4, 4, 30, 30.0)], [quote(5, 4, 0.7, 99.0), quote(6, 4, 60, 40.0)]]
+    for part in parts:
+        names = "seq long, run_id long, symbol string, ts timestamp, bid double, ask double, received_at timestamp"
+        spark.createDataFrame(part, names).coalesce(1).write.mode("append").parquet(f"{root}/quotes.parquet")
+        got = jobs.stream_windowed_bars_job(spark, root, store_root=store_root)
+    minutes = got.where("bar_minutes = 1").orderBy("bucket_ts").select("open", "high", "close", "tick_count", "run_id").collect()
+    assert [tuple(map(int, r)) for r in minutes] == [(11, 21, 21, 2, 4), (31, 31, 31, 1, 4)]

@@ -61,17 +61,17 @@ def stream_ingest(store: QuoteStore, quotes: DataFrame, checkpoint: str,
 def watermarked_bars(quotes: DataFrame, delay: str = "10 minutes"):
     """1-minute and chained 15-minute bar streams under an event-time watermark.
 
-    Valid quotes are deduplicated on identity within the watermark; quotes
-    behind it are dropped, and a window is emitted once the watermark passes
+    Of valid quotes with the same identity the one with the lowest ``seq`` counts; quotes
+    behind the watermark are dropped, and a window is emitted once the watermark passes
     its end. Returns ``(bars_1m, bars_15m)`` streams for append-mode sinks.
     """
     from tickbars.functions.prices import mean8
     from tickbars.functions.timebins import order_key
     from tickbars.operators.ticks import valid_quotes, with_mid_spread
 
-    ticks = (with_mid_spread(valid_quotes(quotes))
-             .withWatermark("ts", delay)
-             .dropDuplicatesWithinWatermark(["symbol", "ts", "bid", "ask"]))
+    first = (valid_quotes(quotes).withWatermark("ts", delay).groupBy("symbol", "ts", "bid", "ask")
+             .agg(F.min("seq").alias("seq"), F.min_by("run_id", "seq").alias("run_id")))
+    ticks = with_mid_spread(first)
     key = order_key("ts", "seq")
     one = (ticks.groupBy("symbol", F.window("ts", "1 minute").alias("w"))
            .agg(F.min_by("mid", key).alias("open"), F.max("mid").alias("high"),
