@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.edge_fixture import quotes_df, t
 from tickbars.operators.ledger import current_runs
+from tickbars.operators.ticks import stored_ticks
 from tickbars.plans.build import build_bars
-from tickbars.plans.compaction import compact_store, compact_table, stored_files
-from tickbars.plans.corrections import unify_symbols, withdraw_loads
-from tickbars.plans.ingest import ingest_quotes
+from tickbars.plans.compaction import compact_store, compact_table, numbered_by_file, stored_files
+from tickbars.plans.corrections import backfill_gaps, unify_symbols, withdraw_loads
+from tickbars.plans.ingest import ingest_quotes, new_ticks
 from tickbars.plans.runs import load_and_build
 from tickbars.plans.store_jobs import recover_loads
 from tickbars.sources.store import QuoteStore
@@ -137,3 +138,13 @@ def test_all_spellings_of_a_symbol_become_one(spark, tmp_path):
         ("a ", 0, "deleted"), ("a ", 3, "deleted"), ("A", 3, "inserted")}
     assert contents(store) == contents(filled(spark, tmp_path / "b", [(s, r, x.strip().upper(), *rest) for s, r, x, *rest in rows]))
     assert unify_symbols(store).count() == 0
+
+
+def test_only_quotes_of_several_loads_are_kept_as_deliveries(spark, tmp_path):
+    store = filled(spark, tmp_path, ROWS)
+    assert sorted(r.seq for r in store.read("deliveries").collect()) == [1, 3, 4]
+    # Load 9 delivers a quote that load 2 brought alone.
+    ingest_quotes(store, quotes_df(spark, [(9, 9, "A", t(0, 40, 0), 13.0, 13.2)]), keep_deliveries=True)
+    assert sorted(r.seq for r in store.read("deliveries").collect()) == [1, 3, 4, 6, 9]
+    withdraw_loads(store, runs(spark, 2))
+    assert [r.run_id for r in store.read("ticks").where(F.minute("ts") == 40).collect()] == [9]

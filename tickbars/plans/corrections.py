@@ -49,20 +49,27 @@ def correct_bars(store: QuoteStore, changes: DataFrame, dates: list, now: Column
                 BAR_KEY, dates, replaced=quarters)
 
 
-def replace_ticks(store: QuoteStore, gone: DataFrame, come: DataFrame, now: Column | None = None) -> DataFrame:
-    """Take the stored ticks ``gone`` out, put ``come`` in, correct both bar widths and report the changed minutes.
+def bars_with(store: QuoteStore, kept: DataFrame, come: DataFrame, dates: list, now: Column | None) -> DataFrame:
+    """Correct both bar widths as if the ticks of ``dates`` were ``kept`` and ``come``; returns the changed minutes.
 
-    Both are staged tables with the columns of stored ticks.
+    All minutes of the dates are compared: bars are few, while picking the ticks of certain
+    minutes would shuffle them all.
     """
-    dates = sorted({*store.touched_dates(gone, "ts"), *store.touched_dates(come, "ts")})
-    minute = floor_time("ts", MICROS_PER_MINUTE).alias("_minute")
-    touched = gone.select("symbol", minute).union(come.select("symbol", minute)).distinct()
-    before = store.read("ticks", dates=dates).select("*", minute).join(touched, ["symbol", "_minute"], "left_semi")
-    after = before.join(gone.select(*IDENTITY), IDENTITY, "left_anti").unionByName(come, allowMissingColumns=True)
-    changes = store.stage(bar_changes(bars_1m(before), bars_1m(after)), "bar-changes")
+    after = bars_1m(kept.unionByName(come, allowMissingColumns=True))
+    changes = store.stage(bar_changes(bars_1m(store.read("ticks", dates=dates)), after), "bar-changes")
     if dates:
         correct_bars(store, changes, dates, now)
-        store.merge("ticks", come, IDENTITY, dates, replaced=gone.select(*IDENTITY).union(come.select(*IDENTITY)))
+    return changes
+
+
+def replace_ticks(store: QuoteStore, kept: DataFrame, come: DataFrame, dates: list, now: Column | None = None) -> DataFrame:
+    """Make ``kept`` and ``come`` the stored ticks of ``dates``, correct both bar widths and report the changed minutes.
+
+    ``kept`` is read from the stored ticks; ``come`` is a staged table with the same columns.
+    """
+    changes = bars_with(store, kept, come, dates, now)
+    if dates:
+        store.merge("ticks", come.hint("rebalance", F.col(DATE_COL)), IDENTITY, dates, kept=kept)
     return changes
 
 
@@ -75,11 +82,13 @@ def withdraw_loads(store: QuoteStore, runs: DataFrame, now: Column | None = None
     """
     runs = runs.select("run_id")
     gone = store.stage(store.read("ticks").join(runs, "run_id", "left_semi"), "withdrawn")
-    others = (store.read("deliveries", dates=store.touched_dates(gone, "ts")).join(runs, "run_id", "left_anti")
+    dates = store.touched_dates(gone, "ts")
+    others = (store.read("deliveries", dates=dates).join(runs, "run_id", "left_anti")
               .join(gone.select(*IDENTITY), IDENTITY, "left_semi"))
     heirs = (with_mid_spread(first_arrivals(others)).withColumn("tick_id", F.col("seq"))
              .withColumn(DATE_COL, utc_date("ts")).select(*TICK_COLUMNS, "received_at", DATE_COL))
-    return replace_ticks(store, gone, store.stage(heirs, "heirs"), now)
+    kept = store.read("ticks", dates=dates).join(runs, "run_id", "left_anti")
+    return replace_ticks(store, kept, store.stage(heirs, "heirs"), dates, now)
 
 
 def withdraw_failed_loads(store: QuoteStore, now: Column | None = None) -> DataFrame:
@@ -99,14 +108,17 @@ def unify_symbols(store: QuoteStore, now: Column | None = None) -> DataFrame:
     names = spellings.groupBy("_one").agg(F.min(F.struct(-F.col("n"), "symbol")).alias("best"))
     renames = store.stage(spellings.join(names, "_one").select("symbol", F.col("best.symbol").alias("name"))
                           .where("symbol != name"), "renames")
-    renamed = store.stage(ticks.join(renames, "symbol"), "renamed")
-    moved = renamed.withColumn("symbol", F.col("name")).drop("name")
-    dates = store.touched_dates(renamed, "ts")
-    met = store.stage(store.read("ticks", dates=dates).join(moved.select(*IDENTITY), IDENTITY, "left_semi"), "met")
+    moved = store.stage(ticks.join(renames, "symbol").withColumn("symbol", F.col("name")).drop("name"), "renamed")
+    dates = store.touched_dates(moved, "ts")
+    ticks = store.read("ticks", dates=dates)
+    # Only ticks that have one of the names can be the same as a renamed one.
+    named = ticks.join(renames.select(F.col("name").alias("symbol")), "symbol", "left_semi")
+    met = store.stage(named.join(moved.select(*IDENTITY), IDENTITY, "left_semi"), "met")
     rest = [c for c in met.columns if c not in IDENTITY]
     come = (moved.unionByName(met).groupBy(*IDENTITY).agg(F.min_by(F.struct(*rest), "seq").alias("first"))
             .select(*IDENTITY, "first.*"))
-    return replace_ticks(store, renamed.drop("name").unionByName(met), store.stage(come, "unified"), now)
+    kept = ticks.join(renames, "symbol", "left_anti").join(met.select(*IDENTITY), IDENTITY, "left_anti")
+    return replace_ticks(store, kept, store.stage(come, "unified"), dates, now)
 
 
 def backfill_gaps(store: QuoteStore, backup: DataFrame, now: Column | None = None) -> DataFrame:
@@ -123,4 +135,9 @@ def backfill_gaps(store: QuoteStore, backup: DataFrame, now: Column | None = Non
     come = (with_slice(backup).join(gaps, ["symbol", "_slice"]).where(inside)
             .withColumn(DATE_COL, utc_date("ts")).select(*TICK_COLUMNS, "received_at", DATE_COL))
     come = store.stage(come, "backfill")
-    return replace_ticks(store, come.limit(0), come, now)
+    dates = store.touched_dates(come, "ts")
+    changes = bars_with(store, store.read("ticks", dates=dates), come, dates, now)
+    if dates:
+        # No stored tick lies inside a gap, so nothing has to be replaced.
+        store.add("ticks", come, IDENTITY)
+    return changes

@@ -109,45 +109,65 @@ class QuoteStore:
         schema = self.schema(name)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; partitioned tables get few new files in the dates they touch."""
-        self._writer(name, df, "append").parquet(self.path(name))
+    def append(self, name: str, df: DataFrame, laid_out: bool = False) -> None:
+        """Append rows; partitioned tables get few new files in the dates they touch.
 
-    def _writer(self, name: str, df: DataFrame, mode: str):
+        With ``laid_out``, each task of ``df`` already holds few dates, so its rows are written
+        where they are instead of being shuffled by date first.
+        """
+        self._writer(name, df, "append", laid_out).parquet(self.path(name))
+
+    def _writer(self, name: str, df: DataFrame, mode: str, laid_out: bool = False):
         rows, keys = self._conform(name, df), STORE_TABLES[name][1]
-        if not keys:
-            return rows.write.mode(mode)
-        return rows.hint("rebalance", *[F.col(k) for k in keys]).write.mode(mode).partitionBy(*keys)
+        if keys and not laid_out:
+            rows = rows.hint("rebalance", *[F.col(k) for k in keys])
+        return rows.write.mode(mode).partitionBy(*keys).option("compression", "zstd")
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, laid_out: bool = False) -> None:
         """Replace exactly the partitions present in ``df``; others keep their files.
 
-        ``df`` must not be computed from this table; see ``merge``.
+        ``df`` must not be computed from this table; see ``merge``. ``laid_out`` is that of ``append``.
         """
         if not STORE_TABLES[name][1]:
             raise ValueError(f"{name} is not partitioned")
-        (self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._writer(name, df, "overwrite", laid_out).option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(name)))
 
     def merge(self, name: str, new: DataFrame, keys: list[str], dates: list,
-              replaced: DataFrame | None = None) -> None:
+              replaced: DataFrame | None = None, kept: DataFrame | None = None) -> None:
         """Replace the stored rows that share ``keys`` with ``replaced`` by ``new``.
 
         By default the rows of ``new`` replace those with their own keys. Keys that only
         ``replaced`` holds lose their rows. ``dates`` holds every UTC date of both. The merged
         dates are staged and noted as pending before they replace the stored ones, so
         ``finish_merges`` can complete a merge that stopped while files were being replaced.
+
+        A caller that can tell the stored rows of ``dates`` that stay, read from this table, gives
+        them as ``kept``. Nothing is looked up by key then, and rows are not shuffled.
         """
         self.finish_merges(name)
-        gone = new if replaced is None else replaced
-        kept = self.read(name, dates=dates).join(gone.select(*keys), keys, "left_anti")
+        laid_out, may_empty = kept is not None, kept is not None or replaced is not None
+        if kept is None:
+            gone = new if replaced is None else replaced
+            kept = self.read(name, dates=dates).join(gone.select(*keys), keys, "left_anti")
         label = self._staged_swap(name, self._conform(name, kept.unionByName(new)))
-        if replaced is not None:
+        if may_empty:
             left = {r[0] for r in self._staged_rows(name, label).select(DATE_COL).distinct().collect()}
             for date in set(dates) - left:
                 self._note(name, f"{label}.{date}", "emptied")
         self._note(name, label, "pending")
-        self._replace_by_staged(name, label)
+        self._replace_by_staged(name, label, laid_out)
+
+    def add(self, name: str, new: DataFrame, keys: list[str]) -> None:
+        """Append ``new``, rows whose ``keys`` no stored row has; no stored file is read or replaced.
+
+        If the job stops while files are being added, ``finish_merges`` adds the missing rows.
+        """
+        self.finish_merges(name)
+        label = self._staged_swap(name, self._conform(name, new))
+        self._note(name, f"{label}.{'+'.join(keys)}", "adding")
+        self.append(name, self._staged_rows(name, label))
+        self._note(name, label, "done")
 
     def rewrite(self, name: str, rows: DataFrame, file_number: str, files: int) -> None:
         """Replace the dates of ``rows`` by ``rows``, in one file per ``file_number``, from 0 to ``files - 1``.
@@ -167,7 +187,7 @@ class QuoteStore:
 
     def _staged_swap(self, name: str, rows: DataFrame) -> str:
         label = f"merged-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/_staging/{label}")
+        rows.write.option("compression", "zstd").parquet(f"{self.root}/_staging/{label}")
         return label
 
     def _staged_rows(self, name: str, label: str) -> DataFrame:
@@ -176,13 +196,19 @@ class QuoteStore:
     def finish_merges(self, name: str) -> None:
         """Complete the merge into ``name`` that an earlier job left half written, if any."""
         notes = self._notes(name)
+        for label, keys in sorted(x.split(".")[:2] for x in notes if x.endswith(".adding")):
+            if f"{label}.done" not in notes:
+                staged, keys = self._staged_rows(name, label), keys.split("+")
+                held = self.read(name, dates=[r[0] for r in staged.select(DATE_COL).distinct().collect()])
+                self.append(name, staged.join(held.select(*keys), keys, "left_anti"))
+                self._note(name, label, "done")
         for label in sorted(x[:-len(".pending")] for x in notes if x.endswith(".pending")):
             if f"{label}.done" not in notes:
                 self._replace_by_staged(name, label)
 
-    def _replace_by_staged(self, name: str, label: str) -> None:
+    def _replace_by_staged(self, name: str, label: str, laid_out: bool = False) -> None:
         staged = self._staged_rows(name, label)
-        self.overwrite_partitions(name, staged)
+        self.overwrite_partitions(name, staged, laid_out)
         for note in self._notes(name):
             if note.startswith(f"{label}.") and note.endswith(".emptied"):
                 # A date that keeps no row is not among the partitions that the rows overwrite.
@@ -208,7 +234,7 @@ class QuoteStore:
     def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:
         """Write ``df`` below ``_staging`` and read it back, fixing its rows."""
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def touched_dates(self, df: DataFrame, time_col: str) -> list:
