@@ -148,3 +148,20 @@ def test_only_quotes_of_several_loads_are_kept_as_deliveries(spark, tmp_path):
     assert sorted(r.seq for r in store.read("deliveries").collect()) == [1, 3, 4, 6, 9]
     withdraw_loads(store, runs(spark, 2))
     assert [r.run_id for r in store.read("ticks").where(F.minute("ts") == 40).collect()] == [9]
+
+
+def test_backfilled_ticks_leave_the_stored_files_alone(spark, tmp_path, monkeypatch):
+    store = filled(spark, tmp_path, ROWS)
+
+    def files():
+        return {r[0] for r in store.read("ticks").select("_metadata.file_path").distinct().collect()}
+
+    held, backup = files(), stored_ticks(quotes_df(spark, [(50, 5, "A", t(0, 10, 0), 9.0, 9.2), (51, 5, "A", t(0, 50, 0), 9.0, 9.2)]))
+    usual = QuoteStore.append
+    with monkeypatch.context() as stopping:
+        stopping.setattr(QuoteStore, "append", lambda self, name, *a, **k: 1 / 0 if name == "ticks" else usual(self, name, *a, **k))
+        with pytest.raises(ZeroDivisionError):
+            backfill_gaps(store, backup)
+    store.finish_merges("ticks")
+    assert held < files() and store.read("ticks").where("run_id = 5").count() == 1
+    assert backfill_gaps(store, backup).count() == 0

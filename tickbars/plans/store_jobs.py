@@ -16,12 +16,12 @@ from tickbars.operators import ledger as R
 from tickbars.operators import quality as Q
 from tickbars.operators.bars import bars_1m, bars_15m, validate_bars
 from tickbars.operators.gaps import gap_stats
+from tickbars.operators.outliers import quote_outliers
 from tickbars.operators.sketches import tick_sketches, trailing_figures
 from tickbars.operators.ticks import conformed_rows, stored_ticks, tick_violations
 from tickbars.plans.build import build_bars, quarantine_bars, upsert_bars, written_bars
 from tickbars.plans.compaction import compact_store
 from tickbars.plans.corrections import backfill_gaps, unify_symbols, withdraw_failed_loads
-from tickbars.plans.cross_checks import quote_outliers_job
 from tickbars.plans.ingest import ingest_quotes, new_ticks, stored_tick_table
 from tickbars.schemas import BAR_1M_COLUMNS, DATE_COL, TICK_COLUMNS, TICKS
 from tickbars.session import new_job_dir
@@ -337,8 +337,11 @@ def unify_symbols_job(spark, root):
 def backfill_gaps_job(spark, root):
     """Fill silences of the feed with plausible quotes of the backup feed; returns the changed 1-minute bars."""
     store = _store_with_bars(spark, root, "backfill")
-    wrong = quote_outliers_job(spark, root).where("feed = 'backup_quotes'").select("seq")
-    backup = stored_ticks(read_table(spark, root, "backup_quotes"))
+    backup = store.stage(stored_ticks(read_table(spark, root, "backup_quotes")), "backup")
+    # The store already holds the ticks of the main feed, whose prices count for the usual level.
+    feeds = (store.read("ticks").select(backup.columns).withColumn("feed", F.lit("quotes"))
+             .unionByName(backup.withColumn("feed", F.lit("backup_quotes"))))
+    wrong = quote_outliers(feeds, store.stage).where("feed = 'backup_quotes'").select("seq")
     return backfill_gaps(store, backup.join(wrong, "seq", "left_anti"))
 
 
