@@ -165,3 +165,17 @@ def test_backfilled_ticks_leave_the_stored_files_alone(spark, tmp_path, monkeypa
     store.finish_merges("ticks")
     assert held < files() and store.read("ticks").where("run_id = 5").count() == 1
     assert backfill_gaps(store, backup).count() == 0
+
+
+def test_renaming_a_symbol_does_not_shuffle_the_other_ticks(spark, tmp_path, monkeypatch):
+    store, plans, usual = filled(spark, tmp_path, [*ROWS, (8, 1, "b", t(0, 2, 0), 7.0, 7.2)]), [], QuoteStore.merge
+
+    def merge(self, name, *args, kept=None, **kwargs):
+        if name == "ticks":
+            plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        return usual(self, name, *args, kept=kept, **kwargs)
+
+    monkeypatch.setattr(QuoteStore, "merge", merge)
+    unify_symbols(store)
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert {r.symbol for r in store.read("ticks").collect()} == {"A", "B"}
