@@ -150,6 +150,15 @@ def test_only_quotes_of_several_loads_are_kept_as_deliveries(spark, tmp_path):
     assert [r.run_id for r in store.read("ticks").where(F.minute("ts") == 40).collect()] == [9]
 
 
+def test_rows_are_numbered_by_file_without_a_shuffle(spark, tmp_path):
+    store = filled(spark, tmp_path, ROWS)
+    day = store.read("ticks").first().utc_date
+    numbered = numbered_by_file(store.read("ticks"), spark.createDataFrame([(day, 2, 3)], "day date, wanted long, first long"))
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    # A has four of the five ticks, so B starts the second file.
+    assert {(r.symbol, r.file_number) for r in numbered.collect()} == {("A", 3), ("B", 4)}
+
+
 def test_backfilled_ticks_leave_the_stored_files_alone(spark, tmp_path, monkeypatch):
     store = filled(spark, tmp_path, ROWS)
 

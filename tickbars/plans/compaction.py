@@ -34,17 +34,23 @@ def numbered_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` (``day, wanted, first``) says how many files each date gets and the number of its
     first one. The files of a date hold runs of symbols and hours with about the same number of
     rows each, so a symbol that holds most of the date is spread over several files.
+
+    Only where each file begins is sent to the rows, which are not shuffled for it.
     """
     hour = floor_time("ts" if "ts" in rows.columns else "bucket_ts", 60 * MICROS_PER_MINUTE)
-    rows = rows.withColumn("_hour", hour).join(files.withColumnRenamed("day", DATE_COL), DATE_COL)
+    rows = rows.withColumn("_hour", hour).join(F.broadcast(files.withColumnRenamed("day", DATE_COL)), DATE_COL)
     so_far = Window.partitionBy(DATE_COL).orderBy("symbol", "_hour")
     groups = (rows.where("wanted > 1").groupBy(DATE_COL, "symbol", "_hour", "wanted").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("_before", F.sum("n").over(so_far) - F.col("n"))
               .withColumn("_all", F.sum("n").over(Window.partitionBy(DATE_COL)))
-              .select(DATE_COL, "symbol", "_hour", F.floor(F.col("_before") * F.col("wanted") / F.col("_all")).alias("_run")))
-    return (rows.join(groups, [DATE_COL, "symbol", "_hour"], "left")
-            .withColumn("file_number", (F.col("first") + F.coalesce("_run", F.lit(0))).cast("int"))
-            .drop("_hour", "_run", "wanted", "first"))
+              .groupBy(DATE_COL, F.floor(F.col("_before") * F.col("wanted") / F.col("_all")).alias("_run"))
+              .agg(F.min(F.struct("symbol", "_hour")).alias("_start")))
+    starts = groups.groupBy(DATE_COL).agg(F.collect_list("_start").alias("_starts"))
+    begun = F.size(F.filter("_starts", lambda start: start <= F.struct("symbol", "_hour")))
+    run = F.when(F.col("_starts").isNull(), 0).otherwise(F.greatest(begun - 1, F.lit(0)))
+    return (rows.join(F.broadcast(starts), DATE_COL, "left")
+            .withColumn("file_number", (F.col("first") + run).cast("int"))
+            .drop("_hour", "_starts", "wanted", "first"))
 
 
 def compact_table(store: QuoteStore, name: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
