@@ -150,6 +150,13 @@ def test_only_quotes_of_several_loads_are_kept_as_deliveries(spark, tmp_path):
     assert [r.run_id for r in store.read("ticks").where(F.minute("ts") == 40).collect()] == [9]
 
 
+def test_new_ticks_are_found_with_one_shuffle(spark, tmp_path):
+    store = filled(spark, tmp_path, ROWS[:3])
+    found = new_ticks(store, quotes_df(spark, ROWS))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.seq for r in found.collect()) == [5, 6, 7]
+
+
 def test_rows_are_numbered_by_file_without_a_shuffle(spark, tmp_path):
     store = filled(spark, tmp_path, ROWS)
     day = store.read("ticks").first().utc_date
