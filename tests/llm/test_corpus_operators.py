@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from tickbars.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from tickbars.llm.pii import personal_data_report
 from tickbars.llm.quality import score_quality, train_quality_model
 from tickbars.llm.queries import mark_toxic, quality_job
-from tickbars.llm.search import B, K1, search_documents
+from tickbars.llm.search import B, K1, SHARD, _index, search_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, class_id string, digest string"
 
@@ -194,6 +195,11 @@ def test_equal_scores_go_to_the_smallest_ids(spark):
     assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(10))
 
 
+def test_many_short_texts_make_shards_of_bounded_size():
+    batch = pd.DataFrame({"doc_id": range(2 * SHARD + 5), "text": "one two"})
+    assert [int(shard["n"].iloc[0]) for shard in _index(iter([batch]))] == [SHARD, SHARD, 5]
+
+
 def test_a_text_of_equal_lines_costs_no_more_than_its_lines(spark):
     texts = ["\n".join(["top", *["-"] * 20_000, "end"]), "\n".join(["-"] * 20_000), "\n".join(["a long line " * 20] * 9)]
     rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}

@@ -1,11 +1,14 @@
-"""Exact BM25 search with an inverted index and block-max pruning.
+"""Exact BM25 search with an inverted index.
 
 The corpus is indexed in shards. Word counts over all shards give every word its global
 weight, so scores of different shards compare and the best of all shards are the best overall.
 
-Within a shard, rare words of a query are looked up in their postings. Frequent words add
-little per document: blocks of documents store their largest contributions, and a query skips
-every block that cannot lift a document into its results.
+Within a shard, rare words of a query are looked up in their postings. Frequent words have a
+column for every document, so one matrix product bounds what they add for many queries at once.
+Only documents whose bound reaches the results so far get an exact score.
+
+Every query meets every document, so time grows with the product of both numbers. Memory does
+not: shards, blocks of queries and the columns of frequent words are bounded.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +29,17 @@ RESULTS = 10
 K1, B = 1.2, 0.75
 # A word in more than this share of a shard's documents is frequent there.
 FREQUENT = 1 / 16
-# Documents per block; queries that one task scores together; query words sent out at once.
-BLOCK, QUERIES, QUERY_WORDS = 256, 512, 250_000
+# Frequent words with a column, the others are looked up; documents of a shard at most.
+COLUMNS, SHARD = 1024, 4096
+# Queries that one task scores together; query words sent out at once.
+QUERIES, QUERY_WORDS = 256, 1_000_000
+# Relative error of sums in single precision at most, and absolute error of rounded scores.
+SLACK, ROUNDING = 1e-4, 1e-9
 
 
 def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One shard per batch: sorted words, where their postings start, and the postings."""
-    for batch in batches:
+    """Shards of documents: sorted words, where their postings start, and the postings."""
+    for batch in (rows.iloc[i:i + SHARD] for rows in batches for i in range(0, len(rows), SHARD)):
         bags = [np.unique(word_hashes(normal_words(t)), return_counts=True) for t in batch["text"]]
         word = np.concatenate([w for w, _ in bags])
         # Lists are ordered by document within each word.
@@ -60,14 +68,16 @@ def _query_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class QueryBlock:
-    """Queries as rows of word numbers and weights, over one sorted list of their words."""
+    """Queries as rows of word numbers, over one sorted list of their words and weights."""
 
-    def __init__(self, rows: pd.DataFrame):
-        rows = rows.sort_values(["query_id", "word"])
-        self.words, self.word = np.unique(rows["word"].to_numpy().view(np.uint64), return_inverse=True)
-        self.weight = rows["weight"].to_numpy()
-        self.ids, starts = np.unique(rows["query_id"].to_numpy(), return_index=True)
-        self.starts = np.append(starts, len(rows))
+    def __init__(self, rows: pa.Table):
+        query, word, weight = (rows[name].to_numpy() for name in ("query_id", "word", "weight"))
+        self.words, first, number = np.unique(word.view(np.uint64), return_index=True, return_inverse=True)
+        self.weight = weight[first]
+        order = np.argsort(query, kind="stable")
+        self.word = number[order].astype(np.int32)
+        self.ids, starts = np.unique(query[order], return_index=True)
+        self.starts = np.append(starts, len(order))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -75,58 +85,72 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def search_shard(shard, queries: QueryBlock, mean_length: float, k: int) -> pd.DataFrame:
-    """``query_id, doc_id, score``: the ``k`` best documents of one shard for each query."""
-    ids, lengths, starts = (np.frombuffer(x, np.int64) for x in (shard.ids, shard.lengths, shard.starts))
-    words = np.frombuffer(shard.words, np.uint64)
-    doc, count = np.frombuffer(shard.docs, np.int32), np.frombuffer(shard.counts, np.int32)
-    if not len(words):
-        return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-    impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths / mean_length)[doc])
-    at = np.minimum(np.searchsorted(words, queries.words), len(words) - 1)
-    size = np.where(words[at] == queries.words, starts[at + 1] - starts[at], 0)
-    frequent = np.flatnonzero(size > FREQUENT * len(ids))
-    column = np.full(len(size), -1)
-    column[frequent] = np.arange(len(frequent))
-    blocks = np.arange(0, len(ids), BLOCK)
-    common = np.zeros((len(frequent), len(ids)))
-    listed = _ranges(starts[at[frequent]], size[frequent])
-    common[np.repeat(np.arange(len(frequent)), size[frequent]), doc[listed]] = impact[listed]
-    largest = np.maximum.reduceat(common, blocks, axis=1)
-    out = []
-    for first in range(0, len(queries.ids), QUERIES):
-        rows = range(first, min(first + QUERIES, len(queries.ids)))
-        score, weights = np.zeros((len(rows), len(ids))), np.zeros((len(rows), len(frequent)))
-        for i, row in enumerate(rows):
-            part = slice(queries.starts[row], queries.starts[row + 1])
-            word, weight = queries.word[part], queries.weight[part]
-            often = column[word] >= 0
-            weights[i, column[word[often]]] = weight[often]
-            word, weight = word[~often], weight[~often]
-            listed = _ranges(starts[at[word]], size[word])
-            score[i] = np.bincount(doc[listed], np.repeat(weight, size[word]) * impact[listed], len(ids))
-        # No document of a block scores more than this.
-        bound = np.maximum.reduceat(score, blocks, axis=1) + weights @ largest
-        best = np.zeros((len(rows), k))
-        found = np.full((len(rows), k), -1)
-        # Blocks that promise most come first, so that later ones are skipped.
-        for b in np.argsort(-bound.sum(axis=0)):
-            # The margins cover the rounding of sums and that of the scores held so far.
-            open_rows = np.flatnonzero(bound[:, b] * (1 + 1e-9) + 1e-9 >= best[:, -1])
-            part = slice(blocks[b], blocks[b] + BLOCK)
-            full = np.round(score[open_rows, part] + weights[open_rows] @ common[:, part], 9)
-            # Rows where the block changes the results; equal scores may win by a smaller id.
-            better = (full >= best[open_rows, -1:]).any(axis=1)
-            open_rows, full = open_rows[better], full[better]
-            scores = np.hstack([best[open_rows], full])
-            docs = np.hstack([found[open_rows], np.broadcast_to(ids[part], full.shape)])
-            order = np.lexsort((docs, -scores), axis=1)[:, :k]
-            best[open_rows] = np.take_along_axis(scores, order, axis=1)
-            found[open_rows] = np.take_along_axis(docs, order, axis=1)
-        held = best > 0
-        out.append(pd.DataFrame({"query_id": np.repeat(queries.ids[rows.start:rows.stop], held.sum(axis=1)),
-                                 "doc_id": found[held], "score": best[held]}))
-    return pd.concat(out)
+class BestMatches:
+    """The ``k`` best documents so far of every query of a block, over all shards added."""
+
+    def __init__(self, queries: QueryBlock, mean_length: float, k: int):
+        self.queries, self.mean_length, self.k = queries, mean_length, k
+        self.score, self.doc = np.zeros((len(queries.ids), k)), np.full((len(queries.ids), k), -1)
+
+    def add(self, shard) -> None:
+        """Compare every query with every document of ``shard``."""
+        queries = self.queries
+        ids, lengths, starts = (np.frombuffer(x, np.int64) for x in (shard.ids, shard.lengths, shard.starts))
+        words = np.frombuffer(shard.words, np.uint64)
+        doc, count = np.frombuffer(shard.docs, np.int32), np.frombuffer(shard.counts, np.int32)
+        if not len(words):
+            return
+        at = np.minimum(np.searchsorted(words, queries.words), len(words) - 1)
+        held = words[at] == queries.words
+        weight = np.zeros(len(words))
+        weight[at[held]] = queries.weight[held]
+        # What each posting adds to the score of its document.
+        part = np.repeat(weight, np.diff(starts)) * count * (K1 + 1)
+        part /= count + (K1 * (1 - B + B * lengths / self.mean_length))[doc]
+        first, size = starts[at], np.where(held, starts[at + 1] - starts[at], 0)
+        often = np.flatnonzero(size > FREQUENT * len(ids))
+        often = often[np.argsort(-size[often], kind="stable")[:COLUMNS]]
+        column = np.full(len(size), -1)
+        column[often] = np.arange(len(often))
+        common = np.zeros((len(often), len(ids)))
+        listed = _ranges(first[often], size[often])
+        common[np.repeat(np.arange(len(often)), size[often]), doc[listed]] = part[listed]
+        rough = common.astype(np.float32)
+        size[often] = 0
+        for start in range(0, len(queries.ids), QUERIES):
+            stop = min(start + QUERIES, len(queries.ids))
+            row = np.repeat(np.arange(stop - start), np.diff(queries.starts[start:stop + 1]))
+            columns = column[queries.word[queries.starts[start]:queries.starts[stop]]]
+            has = np.zeros((stop - start, len(often)), np.float32)
+            has[row[columns >= 0], columns[columns >= 0]] = 1
+            # Single precision is off by less than the slack, so this is never too low.
+            most = has @ rough * np.float32(1 + SLACK)
+            for i, query in enumerate(range(start, stop)):
+                word = queries.word[queries.starts[query]:queries.starts[query + 1]]
+                listed = _ranges(first[word], size[word])
+                rare = np.bincount(doc.take(listed), part.take(listed), len(ids))
+                self._keep(query, ids, rare, rare + most[i], common, np.flatnonzero(has[i]))
+
+    def _keep(self, query: int, ids: np.ndarray, rare: np.ndarray, most: np.ndarray,
+              common: np.ndarray, columns: np.ndarray) -> None:
+        """Work out the exact scores of the documents that may be among the best, and keep those that are."""
+        near = np.flatnonzero(most > max(0.0, self.score[query, -1] - ROUNDING))
+        if len(near) > 4 * self.k:
+            # As many documents as are wanted score at least this much.
+            least = np.partition(most[near], -self.k)[-self.k] * (1 - 3 * SLACK) - ROUNDING
+            near = near[most[near] >= least]
+        if len(near):
+            exact = np.round(rare[near] + common[columns[:, None], near].sum(axis=0), 9)
+            score, doc = np.append(self.score[query], exact), np.append(self.doc[query], ids[near])
+            # Equal scores go to the smaller id.
+            order = np.lexsort((doc, -score))[:self.k]
+            self.score[query], self.doc[query] = score[order], doc[order]
+
+    def rows(self) -> pd.DataFrame:
+        """``query_id, doc_id, score`` of the documents kept."""
+        held = self.score > 0
+        return pd.DataFrame({"query_id": np.repeat(self.queries.ids, held.sum(axis=1)),
+                             "doc_id": self.doc[held], "score": self.score[held]})
 
 
 def search_documents(queries: DataFrame, docs: DataFrame, k: int = RESULTS) -> DataFrame:
@@ -158,12 +182,14 @@ def search_documents(queries: DataFrame, docs: DataFrame, k: int = RESULTS) -> D
     found = None
     for block in range(blocks):
         own = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(QueryBlock(own.toPandas()))
+        shared = spark.sparkContext.broadcast(QueryBlock(own.toArrow()))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            best = BestMatches(shared.value, mean_length, k)
             for batch in batches:
                 for shard in batch.itertuples():
-                    yield search_shard(shard, shared.value, mean_length, k)
+                    best.add(shard)
+            yield best.rows()
 
         part = written(index.mapInPandas(search, "query_id long, doc_id long, score double"), "results")
         shared.destroy()
