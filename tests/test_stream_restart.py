@@ -103,3 +103,14 @@ def test_windowed_bars_keep_the_first_arrival_and_drop_late_quotes(spark):
         got = jobs.stream_windowed_bars_job(spark, root, store_root=store_root)
     minutes = got.where("bar_minutes = 1").orderBy("bucket_ts").select("open", "high", "close", "tick_count", "run_id").collect()
     assert [tuple(map(int, r)) for r in minutes] == [(11, 21, 21, 2, 4), (31, 31, 31, 1, 4)]
+
+
+def test_only_ticks_of_open_windows_are_kept_for_the_next_batch(spark):
+    store = fresh_store(spark, "test-open-ticks")
+    quotes = (synthetic_ticks(spark, symbols=["X", "Y"], minutes=180, ticks_per_minute=1)
+              .select(*[f.name for f in QUOTES.fields if f.name != "received_at"]).withColumn("received_at", F.col("ts")))
+    quotes.coalesce(1).write.parquet(f"{store.root}/feed/quotes.parquet")
+    jobs.stream_windowed_bars_job(spark, f"{store.root}/feed", store_root=store.root)
+    # The last quote comes in minute 179, so windows from minute 165 on are open.
+    kept = store.read("open_ticks").groupBy("symbol").count().collect()
+    assert sorted(map(tuple, kept)) == [("X", 15), ("Y", 15)]

@@ -25,12 +25,14 @@ from tickbars.schemas import (
     FEED_RUNS,
     GIVEN_NUMBERS,
     HEARD_SYMBOLS,
+    OPEN_TICKS,
     QUOTE_SLICES,
     QUOTES,
     SILENCE_ALARMS,
     STREAMED_QUOTES,
     TICK_SKETCHES,
     TICKS,
+    WINDOWED_BARS,
 )
 from tickbars.session import ensure_utc
 
@@ -60,6 +62,8 @@ STORE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "tick_sketches": (_with_date(TICK_SKETCHES), [DATE_COL]),
     "heard_symbols": (HEARD_SYMBOLS, ["batch_id"]),
     "silence_alarms": (SILENCE_ALARMS, ["batch_id"]),
+    "open_ticks": (OPEN_TICKS, ["batch_id"]),
+    "windowed_bars": (WINDOWED_BARS, ["batch_id"]),
 }
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tickbars.plans.ingest import stored_tick_table
 from tickbars.plans.store_jobs import fresh_store
-from tickbars.schemas import BAR_1M_COLUMNS
+from tickbars.schemas import BAR_1M_COLUMNS, ROLLUP_COLUMNS
 from tickbars.sources.store import QuoteStore
 from tickbars.streaming.alarms import DEFAULT_SILENCE_SECONDS, stream_silence_alarms
 from tickbars.streaming.audits import stream_audits, streamed_gaps, streamed_quality
-from tickbars.streaming.ingest import stream_ingest, watermarked_bars
+from tickbars.streaming.ingest import stream_ingest
 from tickbars.streaming.sources import quote_stream
+from tickbars.streaming.windows import stream_windowed_bars
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
@@ -52,22 +53,8 @@ def stream_windowed_bars_job(spark: SparkSession, root: str, delay: str = "10 mi
     when the stream ends are not emitted.
     """
     store = _store(spark, "stream-windowed", store_root)
-    one, fifteen = watermarked_bars(_source(spark, root), delay)
-    queries = []
-    for width, df in ((1, one), (15, fifteen)):
-        queries.append(df.writeStream.format("parquet").outputMode("append")
-                       .option("path", f"{store.root}/windowed_{width}")
-                       .option("checkpointLocation", f"{store.root}/_checkpoints/windowed_{width}")
-                       .trigger(availableNow=True).start())
-    for q in queries:
-        q.awaitTermination()
-    one_out = (spark.read.schema(one.schema).parquet(f"{store.root}/windowed_1")
-               .withColumn("source_bar_count", F.lit(None).cast("int")))
-    fifteen_out = spark.read.schema(fifteen.schema).parquet(f"{store.root}/windowed_15")
-    cols = ["symbol", "bucket_ts", "open", "high", "low", "close", "source_bar_count",
-            "tick_count", "avg_spread", "run_id"]
-    return (one_out.select(F.lit(1).alias("bar_minutes"), *cols)
-            .unionByName(fifteen_out.select(F.lit(15).alias("bar_minutes"), *cols)))
+    stream_windowed_bars(store, _source(spark, root), f"{store.root}/_checkpoints/windows", delay).awaitTermination()
+    return store.read("windowed_bars").select("bar_minutes", *ROLLUP_COLUMNS)
 
 
 def stream_tick_gaps_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
